@@ -319,3 +319,79 @@ def best_model_holdout(spark, data_dir, declared: list[str] | None = None):
 
 def minmax_scores(spark, data_dir):
     return metrics.minmax_scores(_scores(spark, data_dir))
+
+
+# -- intersect, paired and merged preparations ---------------------------------
+
+def _intersect(spark, data_dir):
+    from cohortlens.plans.intersect import IntersectPrep
+    return IntersectPrep(Tables(spark, data_dir))
+
+
+def _merged(spark, data_dir):
+    from cohortlens.plans.merged import MergedPrep
+    return MergedPrep(Tables(spark, data_dir))
+
+
+def _paired(spark, data_dir):
+    from cohortlens.plans.paired import PairedPrep
+    return PairedPrep(Tables(spark, data_dir))
+
+
+def merge_assays(spark, data_dir):
+    return _intersect(spark, data_dir).merged_assays
+
+
+def align_labels(spark, data_dir):
+    """Samples with a feature-major cell in their study and a token-rule label."""
+    t = Tables(spark, data_dir)
+    cells = exports.read_feature_major(t.export_lines).select("study_id", "sample_id").distinct()
+    lab = labels.label_token(metadata.extract_sample_factors_flexible(t.export_lines, t.raw_files))
+    aligned = cells.join(lab.select("study_id", "sample_id", "label"), ["study_id", "sample_id"])
+    missing = cells.select("study_id").distinct().join(
+        aligned.select("study_id").distinct(), "study_id", "left_anti").limit(1).collect()
+    if missing:
+        raise ValueError(f"study {missing[0]['study_id']} has no sample with both measurements and a label")
+    return aligned
+
+
+def common_features(spark, data_dir):
+    return _intersect(spark, data_dir).common_features
+
+
+def prepare_intersect(spark, data_dir, out_dir: str | None = None):
+    return _intersect(spark, data_dir).write(out_dir or output_dir(spark, "prepare_intersect", data_dir))
+
+
+def union_datasets(spark, data_dir):
+    return _merged(spark, data_dir).union_datasets.select(
+        "file_id", "row_no", "sample_id", "feature", "value", "label")
+
+
+def dedupe_samples(spark, data_dir):
+    return _merged(spark, data_dir).deduped.select(
+        "sample_id", "feature", "value", "label", "file_id", "row_no")
+
+
+def prepare_merged(spark, data_dir, out_dir: str | None = None):
+    return _merged(spark, data_dir).write(out_dir or output_dir(spark, "prepare_merged", data_dir))
+
+
+def prepare_paired(spark, data_dir, out_dir: str | None = None):
+    return _paired(spark, data_dir).write(out_dir or output_dir(spark, "prepare_paired", data_dir))
+
+
+def quarantine_inputs(spark, data_dir, out_dir: str | None = None):
+    """Rejected files and studies of all four profiles, written as a table."""
+    from cohortlens.operators.quarantine import file_rejects
+    e = _expanded(spark, data_dir)
+    i = _intersect(spark, data_dir)
+    p = _paired(spark, data_dir)
+    m = _merged(spark, data_dir)
+    out = (e.rejects
+           .unionByName(file_rejects("intersect", i.chosen, i.lines, i.formats, None, layout="feature_major"))
+           .unionByName(file_rejects("paired", p.chosen, p.lines, p.formats, None, layout="feature_major"))
+           .unionByName(file_rejects("merged", m.chosen, m.lines, m.formats, m.roles, need_id=False)))
+    path = f"{out_dir or output_dir(spark, 'quarantine_inputs', data_dir)}/rejects"
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

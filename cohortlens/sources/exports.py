@@ -187,17 +187,19 @@ def sample_major_lines(lines: DataFrame, formats: DataFrame, roles: DataFrame,
     )
 
 
-def explode_cells(rows: DataFrame, keep: list[str]) -> DataFrame:
+def explode_cells(rows: DataFrame, keep: list[str], with_pos: bool = False) -> DataFrame:
     """One row per header column other than the roles: feature and raw cell.
 
-    raw is NULL when the line has fewer fields than the header.
+    raw is NULL when the line has fewer fields than the header. With
+    ``with_pos`` the 0-based column position is kept as ``pos``.
     """
     exploded = rows.select(*keep, "fields", "id_pos", "diagnosis_pos",
                            F.posexplode("header").alias("pos", "feature"))
     role = (exploded["pos"] + 1 == F.coalesce(F.col("id_pos"), F.lit(-1))) | (
         exploded["pos"] + 1 == F.coalesce(F.col("diagnosis_pos"), F.lit(-1)))
+    extra = ["pos"] if with_pos else []
     return exploded.filter(~role).select(
-        *keep, "feature", F.get(F.col("fields"), F.col("pos")).alias("raw"))
+        *keep, *extra, "feature", F.get(F.col("fields"), F.col("pos")).alias("raw"))
 
 
 def read_sample_major(export_lines: DataFrame) -> DataFrame:
