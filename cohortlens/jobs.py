@@ -395,3 +395,126 @@ def quarantine_inputs(spark, data_dir, out_dir: str | None = None):
     path = f"{out_dir or output_dir(spark, 'quarantine_inputs', data_dir)}/rejects"
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# -- model runs on the expanded matrix -------------------------------------------
+
+def _prepared(spark, data_dir):
+    """The written expanded matrix and its feature order."""
+    from cohortlens.sources.sinks import read_feature_index
+    out = output_dir(spark, "prepare_expanded", data_dir)
+    matrix = prepare_expanded(spark, data_dir, out)
+    return matrix, read_feature_index(spark, out)
+
+
+def loso_folds(spark, data_dir):
+    from cohortlens.plans import modeling
+    return modeling.loso_folds(_prepared(spark, data_dir)[0])
+
+
+def stratified_split(spark, data_dir):
+    from cohortlens.plans import modeling
+    return modeling.stratified_split(_prepared(spark, data_dir)[0])
+
+
+def scale_train_test(spark, data_dir):
+    from cohortlens.plans import modeling
+    matrix = _prepared(spark, data_dir)[0]
+    return modeling.scale_train_test(matrix, modeling.stratified_split(matrix))
+
+
+def logistic_regression(spark, data_dir):
+    from cohortlens.operators import models
+    from cohortlens.plans import modeling
+    return modeling.loso_family(_prepared(spark, data_dir)[0], models.LOGISTIC)
+
+
+def random_forest(spark, data_dir):
+    from cohortlens.operators import models
+    from cohortlens.plans import modeling
+    return modeling.loso_family(_prepared(spark, data_dir)[0], models.FOREST)
+
+
+def gradient_boosting(spark, data_dir):
+    from cohortlens.plans import modeling
+    return modeling.loso_boosted(_prepared(spark, data_dir)[0])
+
+
+def mlp_classifier(spark, data_dir):
+    from cohortlens.operators import models
+    from cohortlens.plans import modeling
+    return modeling.holdout_family(_prepared(spark, data_dir)[0], models.MLP)
+
+
+def svm_classifier(spark, data_dir):
+    from cohortlens.operators import models
+    from cohortlens.plans import modeling
+    return modeling.holdout_family(_prepared(spark, data_dir)[0], models.SVM)
+
+
+def random_search(spark, data_dir):
+    from cohortlens.plans import modeling
+    return modeling.random_search(_prepared(spark, data_dir)[0])
+
+
+def refit_best(spark, data_dir, out_dir: str | None = None):
+    """Refit the family that ``best_model_cv`` picks from the stored scores."""
+    from cohortlens.plans import modeling
+    matrix, names = _prepared(spark, data_dir)
+    best = best_model_cv(spark, data_dir).first()["model"]
+    return modeling.refit_best(matrix, names, best, out_dir or output_dir(spark, "refit_best", data_dir))
+
+
+def feature_importance(spark, data_dir, out_dir: str | None = None):
+    from cohortlens.plans import modeling
+    matrix, names = _prepared(spark, data_dir)
+    return modeling.feature_importance(matrix, names, out_dir or output_dir(spark, "feature_importance", data_dir))
+
+
+def score_samples(spark, data_dir, model_dir: str | None = None):
+    """Score every prepared sample with a saved model (by default the refit
+    of the best cross-study family, made when absent)."""
+    from cohortlens.plans import modeling
+    matrix, names = _prepared(spark, data_dir)
+    if model_dir is None:
+        out = output_dir(spark, "score_samples", data_dir)
+        best = best_model_cv(spark, data_dir).first()["model"]
+        modeling.refit_best(matrix, names, best, out)
+        model_dir = f"{out}/model"
+    return modeling.score_samples(matrix, names, model_dir)
+
+
+def model_roundtrip(spark, data_dir, out_dir: str | None = None):
+    from cohortlens.plans import modeling
+    matrix, names = _prepared(spark, data_dir)
+    best = best_model_cv(spark, data_dir).first()["model"]
+    family = modeling.REFIT_FAMILIES[best]
+    return modeling.model_roundtrip(matrix, names, family,
+                                    out_dir or output_dir(spark, "model_roundtrip", data_dir))
+
+
+def loso_model_comparison(spark, data_dir, out_dir: str | None = None):
+    from cohortlens.plans import modeling
+    matrix, names = _prepared(spark, data_dir)
+    return modeling.loso_model_comparison(matrix, names,
+                                          out_dir or output_dir(spark, "loso_model_comparison", data_dir))
+
+
+def loso_forest_report(spark, data_dir, out_dir: str | None = None):
+    from cohortlens.plans import modeling
+    matrix, names = _prepared(spark, data_dir)
+    return modeling.loso_forest_report(matrix, names,
+                                       out_dir or output_dir(spark, "loso_forest_report", data_dir))
+
+
+def holdout_baseline(spark, data_dir, out_dir: str | None = None):
+    from cohortlens.plans import modeling
+    matrix, names = _prepared(spark, data_dir)
+    return modeling.holdout_baseline(matrix, names, out_dir or output_dir(spark, "holdout_baseline", data_dir))
+
+
+def holdout_model_selection(spark, data_dir, out_dir: str | None = None):
+    from cohortlens.plans import modeling
+    matrix, names = _prepared(spark, data_dir)
+    return modeling.holdout_model_selection(matrix, names,
+                                            out_dir or output_dir(spark, "holdout_model_selection", data_dir))
