@@ -38,8 +38,12 @@ from cohortlens.operators.transformers import (ArrayStandardScaler, ArrayToVecto
 SEED = 42
 KEYS = ["study_id", "sample_id"]
 WEIGHT = "weight"
-# Fits run at the same time; each is its own set of Spark jobs.
-DEFAULT_PARALLELISM = 4
+# Fits run at the same time, each its own set of Spark jobs; on small
+# matrices a fit is dominated by per-job scheduling, so running several at
+# once keeps the cores busy. None means the session's default parallelism.
+DEFAULT_PARALLELISM = None
+# Target bytes of matrix per partition for fitting (rows x width x 8).
+FIT_PARTITION_BYTES = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -176,8 +180,26 @@ def score(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None)
 
 # -- protocols -------------------------------------------------------------------
 
-def run_parallel(tasks, parallelism: int = DEFAULT_PARALLELISM) -> list:
+def fit_input(matrix: DataFrame) -> DataFrame:
+    """The matrix cached for repeated fits, in partitions sized by its bytes.
+
+    Tree learners run a few jobs per tree level, each with one task per
+    partition; sizing partitions by rows x width keeps tasks large at scale
+    and avoids many near-empty tasks on small matrices.
+    """
+    rows = matrix.select("study_id", "sample_id", "label", "values")
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("values")).alias("w")).first()
+    n, width = int(stats["n"] or 0), int(stats["w"] or 0)
+    parts = max(1, -(-(n * max(width, 1) * 8) // FIT_PARTITION_BYTES))
+    current = rows.rdd.getNumPartitions()
+    sized = rows.coalesce(parts) if parts < current else rows.repartition(parts)
+    return sized.persist()
+
+
+def run_parallel(tasks, parallelism: int | None = DEFAULT_PARALLELISM, spark: SparkSession | None = None) -> list:
     """Run independent fitting tasks concurrently; results in task order."""
+    if parallelism is None:
+        parallelism = spark.sparkContext.defaultParallelism if spark is not None else 4
     if parallelism <= 1 or len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -191,14 +213,14 @@ def fold_list(folds: DataFrame) -> list[tuple[int, str]]:
 
 
 def loso_predictions(matrix: DataFrame, folds: DataFrame, families, fit_one=None,
-                     parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
+                     parallelism: int | None = DEFAULT_PARALLELISM) -> DataFrame:
     """Out-of-fold predictions of every family on every fitted fold.
 
     Columns: model, held_out, study_id, sample_id, label, score, prediction.
     ``fit_one(family, train)`` may replace the plain fit (e.g. a search).
     """
     fit_one = fit_one or (lambda fam, train: fit(fam, train))
-    cached = matrix.select("study_id", "sample_id", "label", "values").persist()
+    cached = fit_input(matrix)
     try:
         plan = [(fam, fold_no, held) for fold_no, held in fold_list(folds) for fam in families]
 
@@ -212,7 +234,7 @@ def loso_predictions(matrix: DataFrame, folds: DataFrame, families, fit_one=None
                                      "study_id", "sample_id", "label", "score", "prediction")
             return run
 
-        parts = run_parallel([task(f, h) for f, _, h in plan], parallelism)
+        parts = run_parallel([task(f, h) for f, _, h in plan], parallelism, matrix.sparkSession)
         if not parts:
             raise ValueError("no fold can be fitted: every fold lacks a side or a class")
         out = parts[0]
@@ -230,17 +252,18 @@ def materialize_predictions(df: DataFrame) -> DataFrame:
 
 
 def holdout_predictions(matrix: DataFrame, split: DataFrame, families,
-                        parallelism: int = DEFAULT_PARALLELISM) -> tuple[DataFrame, dict]:
+                        parallelism: int | None = DEFAULT_PARALLELISM) -> tuple[DataFrame, dict]:
     """Fit each family on the train side, score the test side.
 
     Returns predictions (model, study_id, sample_id, label, score,
     prediction) and the fitted models by family name.
     """
-    joined = matrix.join(split.select(*KEYS, "side"), KEYS).persist()
+    joined = fit_input(matrix).join(split.select(*KEYS, "side"), KEYS).persist()
     try:
         train = joined.filter(F.col("side") == "train").drop("side")
         test = joined.filter(F.col("side") == "test").drop("side")
-        models = run_parallel([(lambda fam=fam: fit(fam, train)) for fam in families], parallelism)
+        models = run_parallel([(lambda fam=fam: fit(fam, train)) for fam in families], parallelism,
+                              matrix.sparkSession)
         parts = [score(m, test, ["study_id", "sample_id", "label"]).withColumn("model", F.lit(fam.name))
                  for fam, m in zip(families, models)]
         out = parts[0]
@@ -273,7 +296,7 @@ def inner_folds(train: DataFrame, k: int = INNER_FOLDS, seed: int = SEED) -> Dat
 
 def tune_forest(train: DataFrame, base: Family = FOREST, seed: int = SEED,
                 n_settings: int = SEARCH_SAMPLES, k: int = INNER_FOLDS,
-                parallelism: int = DEFAULT_PARALLELISM) -> tuple[PipelineModel, dict, list[dict]]:
+                parallelism: int | None = DEFAULT_PARALLELISM) -> tuple[PipelineModel, dict, list[dict]]:
     """Random search over the forest grid by mean inner-fold AUC, then refit.
 
     Returns the refit model, the chosen setting and every tried setting with
@@ -288,7 +311,8 @@ def tune_forest(train: DataFrame, base: Family = FOREST, seed: int = SEED,
              rf.minInstancesPerNode: s["minInstancesPerNode"]} for s in settings]
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold",
-                        parallelism=parallelism, seed=seed)
+                        parallelism=parallelism or train.sparkSession.sparkContext.defaultParallelism,
+                        seed=seed)
     cv_model = cv.fit(data)
     tried = [dict(s, mean_auc=float(m)) for s, m in zip(settings, cv_model.avgMetrics)]
     best = max(range(len(settings)), key=lambda i: (cv_model.avgMetrics[i], -i))

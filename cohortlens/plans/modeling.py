@@ -131,7 +131,7 @@ def _fold_scores(preds: DataFrame) -> DataFrame:
 
 
 def loso_model_comparison(matrix: DataFrame, feature_names: list[str], out_dir: str,
-                          parallelism: int = models.DEFAULT_PARALLELISM) -> DataFrame:
+                          parallelism: int | None = models.DEFAULT_PARALLELISM) -> DataFrame:
     """Logistic, searched forest and boosted presets under LOSO; fold
     metrics, summary, best model and its refit on all rows."""
     spark = matrix.sparkSession
@@ -156,7 +156,7 @@ def loso_model_comparison(matrix: DataFrame, feature_names: list[str], out_dir:
 
 
 def loso_forest_report(matrix: DataFrame, feature_names: list[str], out_dir: str,
-                       parallelism: int = models.DEFAULT_PARALLELISM) -> DataFrame:
+                       parallelism: int | None = models.DEFAULT_PARALLELISM) -> DataFrame:
     """Balanced forest (300 trees) and balanced logistic (200 iterations)
     under LOSO, with sample-sd summary, ROC points, refit and importances."""
     spark = matrix.sparkSession
@@ -175,7 +175,7 @@ def loso_forest_report(matrix: DataFrame, feature_names: list[str], out_dir: str
 
 
 def holdout_baseline(matrix: DataFrame, feature_names: list[str], out_dir: str,
-                     parallelism: int = models.DEFAULT_PARALLELISM) -> DataFrame:
+                     parallelism: int | None = models.DEFAULT_PARALLELISM) -> DataFrame:
     """Balanced forest of 500 trees and balanced logistic model on the 80/20
     split: classification reports, ROC points, importances and models."""
     spark = matrix.sparkSession
@@ -192,7 +192,7 @@ def holdout_baseline(matrix: DataFrame, feature_names: list[str], out_dir: str,
 
 
 def holdout_model_selection(matrix: DataFrame, feature_names: list[str], out_dir: str,
-                            parallelism: int = models.DEFAULT_PARALLELISM) -> DataFrame:
+                            parallelism: int | None = models.DEFAULT_PARALLELISM) -> DataFrame:
     """Five families on one scaled split; the best by AUC (accuracy standing
     in) is flagged and saved."""
     spark = matrix.sparkSession

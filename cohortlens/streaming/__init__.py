@@ -1,0 +1,8 @@
+"""Streaming sources: none.
+
+Cohorts arrive as whole studies, and every preparation profile computes
+per-study statistics (missingness, medians, z-scores) and cross-study
+feature sets that change when a study is added. So a new cohort means a
+batch re-run of the preparation, not an incremental update, and this package
+has no stream readers.
+"""
