@@ -64,7 +64,9 @@ class ExpandedPrep:
         """Prepared lines of the chosen files only (filtered before parsing)."""
         ids = broadcast_if_small(self.chosen_files.select("file_id", "study_id"))
         el = self.t.export_lines.drop("study_id").join(ids, "file_id")
-        return exports.prepared_lines(el)
+        # Written once: every later stage reads these lines, and the full line
+        # table (the largest input) is then scanned a single time.
+        return materialize(exports.prepared_lines(el), "expanded_lines")
 
     @cached_property
     def formats(self) -> DataFrame:
