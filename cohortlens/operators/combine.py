@@ -47,6 +47,7 @@ def pivot_matrix(columns: DataFrame, labels: DataFrame, names: list[str]) -> Dat
     Columns: study_id, sample_id, label, values.
     """
     spark = columns.sparkSession
+    # The order was collected under a bound on its length, so its size is known.
     index = F.broadcast(feature_index_frame(spark, names))
     n = len(names)
     indexed = columns.join(index, columns["column"] == index["feature"])

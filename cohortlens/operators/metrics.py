@@ -241,10 +241,10 @@ def subgroup_audit(scores: DataFrame) -> DataFrame:
 def best_model_cv(summary: DataFrame) -> DataFrame:
     """The model with the highest mean AUC (NULL last); the highest mean
     accuracy only when every mean AUC is NULL; then the first name."""
-    flagged = summary.withColumn(
-        "__all_null", F.max(F.col("mean_roc_auc").isNotNull().cast("int")).over(Window.partitionBy()) == 0)
-    acc_key = F.when(F.col("__all_null"), F.col("mean_accuracy"))
-    return (flagged.orderBy(F.desc_nulls_last("mean_roc_auc"), F.desc_nulls_last(acc_key), F.asc("model"))
+    # One number reaches the driver: whether any model has a mean AUC.
+    any_auc = summary.filter(F.col("mean_roc_auc").isNotNull()).limit(1).count() > 0
+    acc_key = F.lit(None).cast("double") if any_auc else F.col("mean_accuracy")
+    return (summary.orderBy(F.desc_nulls_last("mean_roc_auc"), F.desc_nulls_last(acc_key), F.asc("model"))
             .limit(1).select("model", "mean_roc_auc", "mean_accuracy"))
 
 

@@ -287,11 +287,12 @@ def search_settings(seed: int = SEED, n: int = SEARCH_SAMPLES) -> list[dict]:
 
 def inner_folds(train: DataFrame, k: int = INNER_FOLDS, seed: int = SEED) -> DataFrame:
     """Stratified fold numbers 0..k-1: within each class, rows ordered by a
-    seeded hash are dealt round-robin (a window per class over hashes only)."""
-    from pyspark.sql import Window
-    order = F.xxhash64(F.lit(seed), *[F.col(c) for c in KEYS])
-    w = Window.partitionBy("label").orderBy(order, *KEYS)
-    return train.withColumn("fold", ((F.row_number().over(w) - 1) % k).cast("int"))
+    seeded hash are dealt round-robin."""
+    from cohortlens.operators.ordering import block_row_numbers, hash_block
+    hashed = train.withColumn("__h", F.xxhash64(F.lit(seed), *[F.col(c) for c in KEYS]))
+    ranked = block_row_numbers(hashed, ["label"], [F.col("__h"), *[F.col(c) for c in KEYS]],
+                               hash_block(F.col("__h")), "__rn")
+    return ranked.withColumn("fold", ((F.col("__rn") - 1) % k).cast("int")).drop("__h", "__rn")
 
 
 def tune_forest(train: DataFrame, base: Family = FOREST, seed: int = SEED,

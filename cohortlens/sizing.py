@@ -1,9 +1,10 @@
 """Size-checked broadcasts and bounded collects.
 
-A side is broadcast only when the optimizer's size estimate for it (from
-file sizes and row statistics, computed without running a job) is below a
-bound. Beyond the bound the plain DataFrame is returned, and adaptive
-execution decides at run time from the measured size of the shuffled side.
+A side is broadcast only after a check that it is small: a bounded row count
+(``limit(n + 1).count()``, which stops early) on inputs that are cached or
+cheap to recompute, such as per-file or per-feature tables. Beyond the bound
+the plain DataFrame is returned and adaptive execution chooses the join from
+the measured size of the shuffled side.
 """
 
 from __future__ import annotations
@@ -11,19 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest estimated size broadcast on the strength of the estimate alone.
-BROADCAST_BYTES = 64 * 1024 * 1024
+# Largest row count broadcast on the strength of the check.
+BROADCAST_ROWS = 2_000_000
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    return int(str(stats.sizeInBytes()))
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Broadcast hint for ``df`` when its estimated size is at most ``max_bytes``."""
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Broadcast hint for ``df`` when it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:

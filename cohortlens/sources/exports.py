@@ -258,6 +258,7 @@ def synthesize_sample_ids(export_lines: DataFrame, raw_files: DataFrame) -> Data
     line order; the id is the file stem, '_' and that number.
     """
     from cohortlens.functions.text import file_stem
+    from cohortlens.operators.ordering import block_row_numbers, line_block
 
     lines = prepared_lines(export_lines)
     formats = file_formats(lines)
@@ -265,8 +266,8 @@ def synthesize_sample_ids(export_lines: DataFrame, raw_files: DataFrame) -> Data
         (F.col("profile") == "merged") & F.col("id_pos").isNull())
     rows = sample_major_lines(lines, formats, roles, "merged").select("file_id", "row_no")
     stems = raw_files.select("file_id", file_stem(F.col("path")).alias("stem"))
-    w = Window.partitionBy("file_id").orderBy("row_no")
-    return (rows.withColumn("n", F.row_number().over(w) - 1)
+    numbered = block_row_numbers(rows, ["file_id"], [F.col("row_no")], line_block(F.col("row_no")), "n")
+    return (numbered.withColumn("n", F.col("n") - 1)
             .join(stems, "file_id")
             .select("file_id", "row_no",
                     F.concat(F.col("stem"), F.lit("_"), F.col("n").cast("string")).alias("sample_id")))
