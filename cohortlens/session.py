@@ -44,13 +44,16 @@ _LOCAL_FALLBACK: dict[str, str] = {}
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset (a
-    local session, as in tests) a fresh folder is made and used as the
-    checkpoint folder of this session.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local session (as in
+    tests) may leave it unset; then a fresh folder is made and used as the
+    checkpoint folder of this session. On a cluster an unset folder is an
+    error, since a machine-local folder is not visible to other executors.
     """
     path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     if not path:
         app_id = spark.sparkContext.applicationId
         path = _LOCAL_FALLBACK.get(app_id)
