@@ -355,6 +355,11 @@ def align_labels(spark, data_dir):
     return aligned
 
 
+def feature_coverage(spark, data_dir):
+    """In how many intersect studies each feature survives cleaning."""
+    return _intersect(spark, data_dir).feature_coverage
+
+
 def common_features(spark, data_dir):
     return _intersect(spark, data_dir).common_features
 
