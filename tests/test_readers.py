@@ -149,3 +149,77 @@ def test_read_feature_major(spark, request, which):
     got = sorted((tuple(r) for r in jobs.read_feature_major(spark, d).collect()), key=key)
     assert len(got) == len(want)
     assert got == want
+
+
+MERGED_ID = ["sample", "subject", "patient", "participant"]
+MERGED_DIAGNOSIS = ["disease", "diagnosis", "phenotype", "condition", "group"]
+
+
+def first_keyword(fields, keywords):
+    low = [h.lower() for h in fields]
+    for kw in keywords:
+        for i, h in enumerate(low):
+            if kw in h:
+                return i
+    return None
+
+
+def roles(fmts):
+    out = {}
+    for f, (delim, header_no, fields, layout) in fmts.items():
+        if layout != "sample_major":
+            continue
+        out[("expanded", f)] = (resolve(fields, ID_CANDIDATES), resolve(fields, DIAGNOSIS_CANDIDATES))
+        out[("merged", f)] = (first_keyword(fields, MERGED_ID), first_keyword(fields, MERGED_DIAGNOSIS))
+        out[("intersect", f)] = (first_keyword(fields, ["sample"]), None)
+    return out
+
+
+def data_lines(files, fmts, f):
+    header_no = fmts[f][1]
+    return [(n, x) for n, x in files[f] if n > header_no and x.strip() and not x.startswith("#")]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_resolve_column_roles(spark, request, which):
+    d = request.getfixturevalue(which)
+    fmts = formats(files_of(d))
+    name = (lambda f, i: None if i is None else fmts[f][2][i])
+    want = sorted(((p, f, name(f, i), name(f, j)) for (p, f), (i, j) in roles(fmts).items()), key=key)
+    got = sorted((tuple(r) for r in jobs.resolve_column_roles(spark, d).collect()), key=key)
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_label_keyword_and_synthesized_ids(spark, request, which):
+    d = request.getfixturevalue(which)
+    files = files_of(d)
+    fmts = formats(files)
+    r = roles(fmts)
+    stems = {}
+    t = pq.read_table(os.path.join(d, "raw_files.parquet"), columns=["file_id", "path"])
+    for f, p in zip(t.column("file_id").to_pylist(), t.column("path").to_pylist()):
+        stems[f] = os.path.splitext(p.rsplit("/", 1)[-1])[0]
+    labels, ids = [], []
+    for (profile, f), (i_id, i_dx) in r.items():
+        if profile != "merged":
+            continue
+        lines = data_lines(files, fmts, f)
+        if i_id is None:
+            ids += [(f, n, f"{stems[f]}_{k}") for k, (n, _) in enumerate(lines)]
+        if i_dx is None:
+            continue
+        for n, x in lines:
+            cells = split(x, fmts[f][0])
+            cell = cells[i_dx] if i_dx < len(cells) else None
+            if cell is None:
+                continue
+            v = cell.lower()
+            hit = next((lab for kw, lab in (("alzheim", 1), ("control", 0), ("healthy", 0), ("normal", 0))
+                        if kw in v), None)
+            if hit is not None:
+                labels.append((f, n, cell, hit))
+    got = sorted((tuple(x) for x in jobs.label_keyword(spark, d).collect()), key=key)
+    assert got == sorted(labels, key=key)
+    got_ids = sorted((tuple(x) for x in jobs.synthesize_sample_ids(spark, d).collect()), key=key)
+    assert got_ids == sorted(ids, key=key)
