@@ -82,3 +82,13 @@ def test_zscores_have_mean_zero_and_unit_sd(prep):
         sd = g["value"].std(ddof=0)
         assert abs(g["value"].mean()) < 1e-9
         assert abs(sd - 1.0) < 1e-9 or abs(sd) < 1e-12
+
+
+def test_feature_coverage_counts_match_lists(spark, small_dir):
+    from cohortlens import jobs
+    rows = jobs.feature_coverage(spark, small_dir).collect()
+    assert rows
+    for r in rows:
+        assert r["n_studies"] == len(r["studies"]) == len(set(r["studies"]))
+        assert r["studies"] == sorted(r["studies"])
+        assert 1 <= r["n_studies"] <= r["n_all_studies"]
