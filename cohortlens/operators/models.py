@@ -76,13 +76,15 @@ BOOSTED_PRESETS = (
                                            "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"},
            balanced=False),
 )
-# Holdout selection families: logistic, forest of 200 trees, a network with
-# hidden layers of 128 and 64 units, an RBF kernel classifier, and boosted
-# trees of 300 rounds at depth 5 with rate 0.05 and sampling 0.8.
+# Holdout selection families, all unweighted: logistic regression (up to
+# 1000 iterations), forest of 200 trees, a network with hidden layers of 128
+# and 64 units, an RBF kernel classifier, and boosted trees of 300 rounds at
+# depth 5 with rate 0.05 and sampling 0.8.
 MLP = Family("mlp", "mlp", {"hidden": [128, 64], "maxIter": 1000}, balanced=False, scaled=True)
-SVM = Family("svm", "svm", {"numFeatures": 256, "regParam": 0.0, "maxIter": 100}, scaled=True)
+SVM = Family("svm", "svm", {"numFeatures": 256, "regParam": 0.0, "maxIter": 100}, balanced=False,
+             scaled=True)
 HOLDOUT_FAMILIES = (
-    LOGISTIC,
+    Family("logistic", "logistic", {"C": 1.0, "maxIter": 1000}, balanced=False, scaled=True),
     Family("forest", "forest", {"numTrees": 200, "maxDepth": 30, "minInstancesPerNode": 1},
            balanced=False),
     MLP,

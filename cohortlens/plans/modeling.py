@@ -95,10 +95,11 @@ def importance_table(model, feature_names: list[str], spark: SparkSession, top:
     return df.orderBy(F.desc("importance"), "feature").limit(top)
 
 
-def feature_importance(matrix: DataFrame, feature_names: list[str], out_dir: str) -> DataFrame:
-    """Refit the default forest on all rows and report its top twenty features."""
+def feature_importance(matrix: DataFrame, feature_names: list[str], out_dir: str,
+                       family: Family = models.FOREST) -> DataFrame:
+    """Refit a forest on all rows and report its top twenty features."""
     spark = matrix.sparkSession
-    model = models.fit(models.FOREST, matrix)
+    model = models.fit(family, matrix)
     models.save_model(model, feature_names, os.path.join(out_dir, "forest"), spark)
     path = write_report(importance_table(model, feature_names, spark), out_dir, "feature_importance")
     return spark.read.parquet(path)
@@ -160,7 +161,7 @@ def loso_forest_report(matrix: DataFrame, feature_names: list[str], out_dir: str
     """Balanced forest (300 trees) and balanced logistic (200 iterations)
     under LOSO, with sample-sd summary, ROC points, refit and importances."""
     spark = matrix.sparkSession
-    forest = models.FOREST
+    forest = Family("forest", "forest", {"numTrees": 300, "maxDepth": 30, "minInstancesPerNode": 1})
     logistic = Family("logistic", "logistic", {"C": 1.0, "maxIter": 200}, scaled=True)
     preds = models.loso_predictions(matrix, loso_folds(matrix), [forest, logistic], None, parallelism)
     scores = _fold_scores(preds)
@@ -169,7 +170,7 @@ def loso_forest_report(matrix: DataFrame, feature_names: list[str], out_dir: str
                        F.col("n").alias("n_samples"))
     write_report(metrics.fold_summary_sample(metrics.binary_metrics(scores)), out_dir, "fold_summary", "json")
     write_report(metrics.roc_points(scores, ["model", "fold"]), out_dir, "roc_points")
-    feature_importance(matrix, feature_names, out_dir)
+    feature_importance(matrix, feature_names, out_dir, forest)
     path = write_report(report, out_dir, "fold_report")
     return spark.read.parquet(path)
 
