@@ -223,3 +223,91 @@ def test_label_keyword_and_synthesized_ids(spark, request, which):
     assert got == sorted(labels, key=key)
     got_ids = sorted((tuple(x) for x in jobs.synthesize_sample_ids(spark, d).collect()), key=key)
     assert got_ids == sorted(ids, key=key)
+
+
+NULL_TOKENS = {"", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+               "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"}
+
+
+def parse(raw):
+    import math
+    import re
+    if raw is None:
+        return None
+    t = raw.strip()
+    if not re.fullmatch(r"[+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", t, flags=re.ASCII):
+        return None
+    v = float(t)
+    return v if math.isfinite(v) else None
+
+
+def normalize(name):
+    import re
+    s = re.sub(r"\s+", "_", name.strip())
+    s = re.sub(r"[^0-9A-Za-z_]+", "_", s).strip("_")
+    return s or "feature"
+
+
+def merged_files(d):
+    import pyarrow.parquet as pq2
+    cohorts = pq2.read_table(os.path.join(d, "cohorts.parquet")).to_pylist()
+    raw = pq2.read_table(os.path.join(d, "raw_files.parquet"), columns=["file_id", "path"]).to_pylist()
+    out = {}
+    for c in cohorts:
+        if c["raw_dir"] is None:
+            continue
+        for r in raw:
+            name = r["path"][len(c["raw_dir"]) + 1:]
+            if r["path"].startswith(c["raw_dir"] + "/") and name and "/" not in name and name.endswith("_datatable.txt"):
+                out[r["file_id"]] = (c["study_id"], r["path"])
+    return out
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_union_and_dedupe(spark, request, which):
+    d = request.getfixturevalue(which)
+    files = files_of(d)
+    fmts = formats(files)
+    r = roles(fmts)
+    chosen = merged_files(d)
+    stems = {f: os.path.splitext(p.rsplit("/", 1)[-1])[0] for f, (_, p) in chosen.items()}
+    union = []
+    for f, (study, path) in chosen.items():
+        if f not in fmts or fmts[f][3] != "sample_major":
+            continue
+        i_id, i_dx = r[("merged", f)]
+        if i_dx is None:
+            continue
+        delim, _, fields, _ = fmts[f]
+        lines = data_lines(files, fmts, f)
+        labelled = []
+        for k, (n, x) in enumerate(lines):
+            cells = split(x, delim)
+            get = (lambda j, cells=cells: cells[j] if j < len(cells) else None)
+            dx = get(i_dx)
+            lab = None if dx is None else next(
+                (lab for kw, lab in (("alzheim", 1), ("control", 0), ("healthy", 0), ("normal", 0)) if kw in dx.lower()),
+                None)
+            if lab is None:
+                continue
+            sid = (get(i_id) or "").strip() if i_id is not None else f"{stems[f]}_{k}"
+            labelled.append((n, sid, lab, get))
+        cols = [j for j in range(len(fields)) if j not in (i_id, i_dx)]
+        numeric = [j for j in cols if any(parse(g(j)) is not None for _, _, _, g in labelled
+                                          if g(j) is not None and g(j).strip() not in NULL_TOKENS)]
+        rightmost = {}
+        for j in numeric:
+            rightmost[normalize(fields[j])] = j
+        for n, sid, lab, get in labelled:
+            for name, j in rightmost.items():
+                union.append((f, n, sid, name, parse(get(j)), lab, path))
+    got = sorted((tuple(x) for x in jobs.union_datasets(spark, d).collect()), key=key)
+    assert got == sorted((u[:6] for u in union), key=key)
+    first = {}
+    for f, n, sid, *_rest in union:
+        path = _rest[-1]
+        if sid not in first or (path, n) < first[sid][:2]:
+            first[sid] = (path, n, f)
+    dedup = [(sid, name, v, lab, f, n) for f, n, sid, name, v, lab, path in union if first[sid] == (path, n, f)]
+    got = sorted((tuple(x) for x in jobs.dedupe_samples(spark, d).collect()), key=key)
+    assert got == sorted(dedup, key=key)
