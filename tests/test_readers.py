@@ -311,3 +311,49 @@ def test_union_and_dedupe(spark, request, which):
     dedup = [(sid, name, v, lab, f, n) for f, n, sid, name, v, lab, path in union if first[sid] == (path, n, f)]
     got = sorted((tuple(x) for x in jobs.dedupe_samples(spark, d).collect()), key=key)
     assert got == sorted(dedup, key=key)
+
+
+def intersect_files(d):
+    import pyarrow.parquet as pq2
+    cohorts = pq2.read_table(os.path.join(d, "cohorts.parquet")).to_pylist()
+    raw = pq2.read_table(os.path.join(d, "raw_files.parquet"), columns=["file_id", "path"]).to_pylist()
+    out = {}
+    for c in cohorts:
+        if c["raw_dir"] is None:
+            continue
+        s = c["study_id"]
+        for r in raw:
+            name = r["path"][len(c["raw_dir"]) + 1:]
+            if not (r["path"].startswith(c["raw_dir"] + "/") and name and "/" not in name):
+                continue
+            if name.startswith(s + "_mwtab"):
+                continue
+            if name == s + "_datatable.txt" or name.endswith(".txt"):
+                out[r["file_id"]] = s
+    return out
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_merge_assays(spark, request, which):
+    d = request.getfixturevalue(which)
+    files = files_of(d)
+    fmts = formats(files)
+    chosen = intersect_files(d)
+    aliases = {a["alias"].strip().lower(): a["canonical"]
+               for a in pq.read_table(os.path.join(d, "feature_aliases.parquet")).to_pylist()}
+    cells = defaultdict(list)
+    for f, study, n, m, r, sample, raw in expected_feature_major(files, fmts, {}):
+        if f not in chosen:
+            continue
+        name = r if r is not None else m
+        if name is None:
+            continue
+        feature = aliases.get(name.strip().lower(), name.strip())
+        cells[(chosen[f], sample, feature)].append(parse(raw))
+    want = []
+    for k, vs in cells.items():
+        vals = [v for v in vs if v is not None]
+        want.append((*k, round(sum(vals) / len(vals), 9) if vals else None))
+    got = [(a, b, c, None if v is None else round(v, 9)) for a, b, c, v in
+           (tuple(x) for x in jobs.merge_assays(spark, d).collect())]
+    assert sorted(got, key=key) == sorted(want, key=key)
