@@ -323,9 +323,9 @@ def minmax_scores(spark, data_dir):
 
 # -- intersect, paired and merged preparations ---------------------------------
 
-def _intersect(spark, data_dir):
+def _intersect(spark, data_dir, studies=None):
     from cohortlens.plans.intersect import IntersectPrep
-    return IntersectPrep(Tables(spark, data_dir))
+    return IntersectPrep(Tables(spark, data_dir), studies=studies)
 
 
 def _merged(spark, data_dir):
@@ -333,9 +333,9 @@ def _merged(spark, data_dir):
     return MergedPrep(Tables(spark, data_dir))
 
 
-def _paired(spark, data_dir):
+def _paired(spark, data_dir, studies=None):
     from cohortlens.plans.paired import PairedPrep
-    return PairedPrep(Tables(spark, data_dir))
+    return PairedPrep(Tables(spark, data_dir), studies=studies)
 
 
 def merge_assays(spark, data_dir):
@@ -364,8 +364,9 @@ def common_features(spark, data_dir):
     return _intersect(spark, data_dir).common_features
 
 
-def prepare_intersect(spark, data_dir, out_dir: str | None = None):
-    return _intersect(spark, data_dir).write(out_dir or output_dir(spark, "prepare_intersect", data_dir))
+def prepare_intersect(spark, data_dir, out_dir: str | None = None, studies: list[str] | None = None):
+    """Intersect preparation of ``studies`` (default: every registered study)."""
+    return _intersect(spark, data_dir, studies).write(out_dir or output_dir(spark, "prepare_intersect", data_dir))
 
 
 def union_datasets(spark, data_dir):
@@ -382,8 +383,15 @@ def prepare_merged(spark, data_dir, out_dir: str | None = None):
     return _merged(spark, data_dir).write(out_dir or output_dir(spark, "prepare_merged", data_dir))
 
 
-def prepare_paired(spark, data_dir, out_dir: str | None = None):
-    return _paired(spark, data_dir).write(out_dir or output_dir(spark, "prepare_paired", data_dir))
+def read_feature_index_for(spark, out_dir: str) -> list[str]:
+    """The stored feature order of a prepared output folder."""
+    from cohortlens.sources.sinks import read_feature_index
+    return read_feature_index(spark, out_dir)
+
+
+def prepare_paired(spark, data_dir, out_dir: str | None = None, studies: list[str] | None = None):
+    """Paired preparation of ``studies`` (default: every registered study)."""
+    return _paired(spark, data_dir, studies).write(out_dir or output_dir(spark, "prepare_paired", data_dir))
 
 
 def quarantine_inputs(spark, data_dir, out_dir: str | None = None):
