@@ -38,10 +38,12 @@ from cohortlens.operators.transformers import (ArrayStandardScaler, ArrayToVecto
 SEED = 42
 KEYS = ["study_id", "sample_id"]
 WEIGHT = "weight"
-# Fits run at the same time, each its own set of Spark jobs; on small
-# matrices a fit is dominated by per-job scheduling, so running several at
-# once keeps the cores busy. None means the session's default parallelism.
+# Fits run at the same time, each its own chain of Spark jobs. On small
+# matrices a fit is a chain of tiny jobs bound by scheduling latency, not by
+# cores, so several fits per core keep the cluster busy. None means
+# FITS_PER_CORE times the session's default parallelism.
 DEFAULT_PARALLELISM = None
+FITS_PER_CORE = 4
 # Target bytes of matrix per partition for fitting (rows x width x 8).
 FIT_PARTITION_BYTES = 32 * 1024 * 1024
 
@@ -201,7 +203,8 @@ def fit_input(matrix: DataFrame) -> DataFrame:
 def run_parallel(tasks, parallelism: int | None = DEFAULT_PARALLELISM, spark: SparkSession | None = None) -> list:
     """Run independent fitting tasks concurrently; results in task order."""
     if parallelism is None:
-        parallelism = spark.sparkContext.defaultParallelism if spark is not None else 4
+        cores = spark.sparkContext.defaultParallelism if spark is not None else 4
+        parallelism = FITS_PER_CORE * cores
     if parallelism <= 1 or len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -314,7 +317,7 @@ def tune_forest(train: DataFrame, base: Family = FOREST, seed: int = SEED,
              rf.minInstancesPerNode: s["minInstancesPerNode"]} for s in settings]
     evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold",
-                        parallelism=parallelism or train.sparkSession.sparkContext.defaultParallelism,
+                        parallelism=parallelism or len(maps),
                         seed=seed)
     cv_model = cv.fit(data)
     tried = [dict(s, mean_auc=float(m)) for s, m in zip(settings, cv_model.avgMetrics)]

@@ -140,7 +140,7 @@ def loso_model_comparison(matrix: DataFrame, feature_names: list[str], out_dir:
 
     def fit_one(fam, train):
         if fam.kind == "forest":
-            return models.tune_forest(train, fam, parallelism=1)[0]
+            return models.tune_forest(train, fam)[0]
         return models.fit(fam, train)
 
     preds = models.loso_predictions(matrix, loso_folds(matrix), families, fit_one, parallelism)
