@@ -101,6 +101,23 @@ def zscore(logged: DataFrame, scope: list[str], keys: list[str]) -> DataFrame:
     return joined.select(*keys, "feature", z.alias("value"))
 
 
+def log_zscore(imputed: DataFrame, clip: bool, scope: list[str], keys: list[str]) -> DataFrame:
+    """``zscore(log_transform(imputed))`` with one aggregation and one join.
+
+    The log-domain check (a value <= -1 drops the feature when not
+    clipping) and the mean and population sd of the logged values come out
+    of the same grouped pass, so the imputed grid is shuffled once for its
+    statistics instead of twice.
+    """
+    x = F.greatest(F.col("value"), F.lit(0.0)) if clip else F.col("value")
+    stats = imputed.groupBy(*scope, "feature").agg(
+        F.min(x).alias("__lo"), F.avg(F.log1p(x)).alias("__mean"), F.stddev_pop(F.log1p(x)).alias("__sd"))
+    usable = stats.filter(F.col("__lo") > -1.0).drop("__lo")
+    joined = imputed.join(usable, scope + ["feature"])
+    z = F.when(F.col("__sd") == 0, F.lit(0.0)).otherwise((F.log1p(x) - F.col("__mean")) / F.col("__sd"))
+    return joined.select(*keys, "feature", z.alias("value"))
+
+
 def drop_empty_samples(measurements: DataFrame, kept: DataFrame, scope: list[str],
                        keys: list[str]) -> DataFrame:
     """Samples with at least one observed value among the kept features.

@@ -147,7 +147,7 @@ class ExpandedPrep:
 
     @cached_property
     def z(self) -> DataFrame:
-        return materialize(cleaning.zscore(self.logged, SCOPE, KEYS), "zscore")
+        return materialize(cleaning.log_zscore(self.imputed, False, SCOPE, KEYS), "zscore")
 
     @cached_property
     def pathway_scores(self) -> DataFrame:
