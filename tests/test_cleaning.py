@@ -92,3 +92,62 @@ def test_feature_coverage_counts_match_lists(spark, small_dir):
         assert r["n_studies"] == len(r["studies"]) == len(set(r["studies"]))
         assert r["studies"] == sorted(r["studies"])
         assert 1 <= r["n_studies"] <= r["n_all_studies"]
+
+
+def test_combined_matrix_agrees_with_long_tables(prep, expected):
+    z = expected["z"]
+    scores = expected["pathway_scores"]
+    names = prep.feature_names
+    assert names == sorted(names)
+    studies = sorted(z["study_id"].unique())
+    assert [n for n in names if n.startswith("study_")] == [f"study_{s}" for s in studies]
+    pos = {n: i for i, n in enumerate(names)}
+    matrix = {(r["study_id"], r["sample_id"]): (r["label"], r["values"]) for r in prep.matrix.collect()}
+    samples = z[["study_id", "sample_id"]].drop_duplicates()
+    assert set(matrix) == set(map(tuple, samples.itertuples(index=False)))
+    for (s, sid), (_, values) in matrix.items():
+        assert len(values) == len(names)
+        assert values[pos[f"study_{s}"]] == 1.0
+        assert sum(values[pos[f"study_{o}"]] for o in studies) == 1.0
+    for r in z.itertuples(index=False):
+        assert abs(matrix[(r.study_id, r.sample_id)][1][pos[r.feature]] - r.value) < 1e-9
+    for r in scores.itertuples(index=False):
+        assert abs(matrix[(r.study_id, r.sample_id)][1][pos[f"{r.pathway}_pathway_score"]] - r.score) < 1e-9
+    zero = prep.union_zero_fill
+    assert zero.count() == len(matrix) * len(names)
+    summary = prep.matrix.agg({"label": "sum"}).first()[0]
+    from cohortlens.operators.combine import dataset_summary
+    d = dataset_summary(prep.matrix).first()
+    assert (d["n_samples"], d["n_features"], d["n_studies"], d["n_cases"]) == (
+        len(matrix), len(names), len(studies), summary)
+
+
+def test_balanced_weights_and_empty_samples(spark, small_dir, prep):
+    from cohortlens import jobs
+    w = {r["label"]: (r["n_class"], r["weight"]) for r in jobs.balanced_weights(spark, small_dir).collect()}
+    n = sum(c for c, _ in w.values())
+    for c, (n_c, weight) in w.items():
+        assert abs(weight - n / (2 * n_c)) < 1e-12
+    lm = prep.long_measurements.toPandas()
+    samples = lm[["study_id", "sample_id"]].drop_duplicates()
+    per_study = samples.groupby("study_id").size()
+    obs = lm[lm["value"].notna()]
+    frac = 1 - obs.groupby(["study_id", "feature"])["sample_id"].nunique().div(per_study, level="study_id")
+    frac = frac.reindex(lm.set_index(["study_id", "feature"]).index.unique(), fill_value=1.0)
+    kept = {k for k, v in frac.items() if v <= 0.4}
+    counts = {}
+    for r in obs.itertuples(index=False):
+        if (r.study_id, r.feature) in kept:
+            counts[(r.study_id, r.sample_id)] = counts.get((r.study_id, r.sample_id), 0) + 1
+    got = {(r["study_id"], r["sample_id"]): r["n_observed"] for r in jobs.drop_empty_samples(spark, small_dir).collect()}
+    assert got == counts
+
+
+def test_scale_train_test_centres_the_train_side(spark, small_dir):
+    import numpy as np
+    from cohortlens import jobs
+    rows = jobs.scale_train_test(spark, small_dir).collect()
+    train = np.array([r["values"] for r in rows if r["side"] == "train"])
+    assert np.allclose(train.mean(axis=0), 0.0, atol=1e-9)
+    sd = train.std(axis=0)
+    assert np.all((np.abs(sd - 1.0) < 1e-9) | (sd < 1e-12))
