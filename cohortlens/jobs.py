@@ -208,8 +208,16 @@ def impute_median(spark, data_dir):
     return _expanded(spark, data_dir).imputed
 
 
-def log_transform(spark, data_dir):
-    return _expanded(spark, data_dir).logged
+def log_transform(spark, data_dir, out_dir: str | None = None):
+    """ln(1 + x) of the imputed values; study features outside the log's
+    domain are dropped and written as rejects."""
+    from cohortlens.operators.quarantine import _row
+    p = _expanded(spark, data_dir)
+    rejects = _row(p.log_rejects.withColumn("file_id", F.lit(None).cast("long")), "expanded", "log",
+                   "dropped_feature", F.col("feature"))
+    out = out_dir or output_dir(spark, "log_transform", data_dir)
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    return p.logged
 
 
 def zscore(spark, data_dir):
@@ -407,7 +415,26 @@ def quarantine_inputs(spark, data_dir, out_dir: str | None = None):
            .unionByName(file_rejects("merged", m.chosen, m.lines, m.formats, m.roles, need_id=False)))
     path = f"{out_dir or output_dir(spark, 'quarantine_inputs', data_dir)}/rejects"
     out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    # Fail when every chosen study of a profile is rejected: nothing remains to prepare.
+    chosen = (e.chosen_files.select(F.lit("expanded").alias("profile"), "study_id")
+              .unionByName(i.chosen.select("profile", "study_id"))
+              .unionByName(p.chosen.select("profile", "study_id"))
+              .unionByName(m.chosen.select("profile", "study_id")).distinct())
+    usable_files = (e.chosen_files.select(F.lit("expanded").alias("profile"), "study_id", "file_id")
+                    .unionByName(i.chosen.select("profile", "study_id", "file_id"))
+                    .unionByName(p.chosen.select("profile", "study_id", "file_id"))
+                    .unionByName(m.chosen.select("profile", "study_id", "file_id"))
+                    .join(written.filter(F.col("file_id").isNotNull()).select("profile", "file_id"),
+                          ["profile", "file_id"], "left_anti"))
+    remaining = (usable_files.select("profile", "study_id").distinct()
+                 .join(written.filter(F.col("file_id").isNull() & (F.col("stage") != "log"))
+                       .select("profile", "study_id"), ["profile", "study_id"], "left_anti"))
+    empty = (chosen.select("profile").distinct()
+             .join(remaining.select("profile").distinct(), "profile", "left_anti").collect())
+    if empty:
+        raise ValueError(f"no input remains for profile(s) {sorted(r['profile'] for r in empty)}")
+    return written
 
 
 # -- model runs on the expanded matrix -------------------------------------------
