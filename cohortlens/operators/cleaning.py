@@ -11,7 +11,7 @@ is never sorted as a whole and the per-feature statistics stay small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.sizing import broadcast_if_small
@@ -54,6 +54,41 @@ def dense_grid(samples: DataFrame, kept: DataFrame, scope: list[str], keys: list
     return joined.select(*keys, F.explode("__features").alias("feature"))
 
 
+# Largest group whose values one task may hold for an exact median.
+MEDIAN_VALUES_IN_TASK = 2_000_000
+
+
+def exact_medians(values: DataFrame, group: list[str], max_in_task: int = MEDIAN_VALUES_IN_TASK) -> DataFrame:
+    """Exact median of ``value`` per group: the middle value, or the mean of
+    the two middle values for an even count. Columns: group..., __median.
+
+    When every group is small (at most ``max_in_task`` values, one number
+    checked on the driver) Spark's ``median`` aggregate is used; it holds a
+    group's distinct values in one task. Otherwise the values are sorted
+    globally: the range-partitioned sort spreads even one huge group over
+    many tasks, a value's rank in its group is its position in its sorted
+    partition plus the group's rows in earlier partitions (a small table of
+    per-partition counts), and the one or two middle ranks are kept.
+    """
+    v = values.select(*group, F.col("value").cast("double").alias("__v")).filter(F.col("__v").isNotNull())
+    largest = v.groupBy(*group).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0] or 0
+    if largest <= max_in_task:
+        return v.groupBy(*group).agg(F.median("__v").alias("__median"))
+    ordered = v.orderBy(*group, "__v").withColumn("__part", F.spark_partition_id())
+    within = Window.partitionBy("__part", *group).orderBy("__v")
+    ranked = ordered.withColumn("__pos", F.row_number().over(within))
+    counts = ranked.groupBy("__part", *group).agg(F.count(F.lit(1)).alias("__c"))
+    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    total = Window.partitionBy(*group)
+    offsets = counts.select("__part", *group, F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"),
+                            F.sum("__c").over(total).alias("__n"))
+    rank = F.col("__off") + F.col("__pos")
+    lo = F.floor((F.col("__n") + 1) / 2)
+    hi = F.floor(F.col("__n") / 2) + 1
+    middle = ranked.join(offsets, ["__part", *group]).filter((rank == lo) | (rank == hi))
+    return middle.groupBy(*group).agg(F.avg("__v").alias("__median"))
+
+
 def impute_median(measurements: DataFrame, samples: DataFrame, kept: DataFrame,
                   scope: list[str], keys: list[str]) -> DataFrame:
     """Full grid of samples and kept features; missing values get the median.
@@ -65,7 +100,7 @@ def impute_median(measurements: DataFrame, samples: DataFrame, kept: DataFrame,
     kept_keys = kept.select(*scope, "feature")
     observed = measurements.join(kept_keys, scope + ["feature"], "left_semi").filter(
         F.col("value").isNotNull())
-    medians = observed.groupBy(*scope, "feature").agg(F.median("value").alias("__median"))
+    medians = exact_medians(observed, scope + ["feature"])
     grid = dense_grid(samples, kept_keys, scope, keys)
     values = observed.select(*keys, "feature", "value")
     filled = grid.join(values, keys + ["feature"], "left").join(medians, scope + ["feature"], "left")

@@ -151,3 +151,18 @@ def test_scale_train_test_centres_the_train_side(spark, small_dir):
     assert np.allclose(train.mean(axis=0), 0.0, atol=1e-9)
     sd = train.std(axis=0)
     assert np.all((np.abs(sd - 1.0) < 1e-9) | (sd < 1e-12))
+
+
+def test_distributed_median_equals_plain_median(spark):
+    import random
+    from cohortlens.operators.cleaning import exact_medians
+    rng = random.Random(5)
+    # Made-up values: one large group with ties, small groups of odd and even size, a NULL.
+    rows = [("big", float(rng.randint(0, 50))) for _ in range(5001)]
+    rows += [("even", v) for v in (1.0, 2.0, 3.0, 10.0)] + [("odd", v) for v in (7.0, -1.0, 3.0)]
+    rows += [("one", 4.5), ("one", None)]
+    df = spark.createDataFrame(rows, "g string, value double").repartition(6)
+    plain = {r["g"]: r["__median"] for r in exact_medians(df, ["g"]).collect()}
+    spread = {r["g"]: r["__median"] for r in exact_medians(df, ["g"], max_in_task=0).collect()}
+    assert plain == spread
+    assert plain["even"] == 2.5 and plain["odd"] == 3.0 and plain["one"] == 4.5
