@@ -5,7 +5,9 @@ A prediction table has at least ``label`` (0/1), ``prediction`` (0/1) and
 fold or study. Every metric is computed for all groups in one pass: counts
 are conditional aggregates, and the exact AUC first collapses each group to
 its distinct scores (one row per score with positive and negative counts),
-so the only window runs over distinct scores, never over raw rows.
+so the only windows run over distinct scores, never over raw rows; the
+AUC's running sums are taken per block of scores with offsets from earlier
+blocks.
 """
 
 from __future__ import annotations
@@ -40,16 +42,31 @@ def score_counts(scores: DataFrame, group: list[str]) -> DataFrame:
                  F.count_if(F.col("label") == 0).alias("neg")))
 
 
+# Score blocks per unit of score: a monotonic coarse key for block-wise sums.
+SCORE_BLOCKS_PER_UNIT = 1024
+
+
+def score_block(score: Column) -> Column:
+    return F.floor(score * F.lit(SCORE_BLOCKS_PER_UNIT))
+
+
 def roc_auc(scores: DataFrame, group: list[str]) -> DataFrame:
     """Exact AUC per group: the share of (positive, negative) pairs ranked
     correctly, ties counting one half; NULL when a class is missing.
 
     Columns: group..., auc, n_pos, n_neg.
     """
-    per_score = score_counts(scores, group)
-    w = (Window.partitionBy(*group).orderBy("score")
+    per_score = score_counts(scores, group).withColumn("__block", score_block(F.col("score")))
+    # Negatives up to each score: the block's running sum plus the negatives
+    # of earlier blocks, so no task orders all of a group's distinct scores.
+    block_neg = per_score.groupBy(*group, "__block").agg(F.sum("neg").alias("__bneg"))
+    earlier = Window.partitionBy(*group).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = block_neg.select(*group, "__block",
+                               F.coalesce(F.sum("__bneg").over(earlier), F.lit(0)).alias("__offset"))
+    w = (Window.partitionBy(*group, "__block").orderBy("score")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = per_score.withColumn("neg_upto", F.sum("neg").over(w))
+    running = per_score.join(offsets, [*group, "__block"]).withColumn(
+        "neg_upto", F.col("__offset") + F.sum("neg").over(w))
     # Negatives strictly below this score = running count minus this score's.
     pairs = F.col("pos") * (F.col("neg_upto") - F.col("neg") + F.col("neg") / 2.0)
     agg = running.groupBy(*group).agg(
