@@ -46,6 +46,10 @@ def score_counts(scores: DataFrame, group: list[str]) -> DataFrame:
 SCORE_BLOCKS_PER_UNIT = 1024
 
 
+# Block of the ROC origin, before every score block.
+ORIGIN_BLOCK = -(2 ** 62)
+
+
 def score_block(score: Column) -> Column:
     return F.floor(score * F.lit(SCORE_BLOCKS_PER_UNIT))
 
@@ -160,32 +164,56 @@ def roc_points(scores: DataFrame, group: list[str] | None = None) -> DataFrame:
     (0, 0) first (threshold NULL), then one point per distinct score in
     descending order (predict 1 at score >= threshold). An interior point is
     dropped when it shares its fpr, or its tpr, with both neighbours.
+
+    Every ordered step works per block of scores: cumulative counts add the
+    totals of earlier blocks, neighbours across a block edge come from the
+    adjacent blocks' first and last points, and point numbers use block
+    offsets, so no task orders all of a group's distinct scores.
     """
+    from cohortlens.operators.ordering import block_row_numbers
+
     group = group or ["model", "fold"]
     per_score = score_counts(scores, group)
     totals = per_score.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).filter(
         (F.col("P") > 0) & (F.col("N") > 0))
-    w = (Window.partitionBy(*group).orderBy(F.desc("score"))
+    # Blocks ascend as scores descend; the origin gets a block before all others.
+    ps = per_score.join(totals, group).withColumn("__b", score_block(-F.col("score")))
+    sums = ps.groupBy(*group, "__b").agg(F.sum("pos").alias("__bp"), F.sum("neg").alias("__bn"))
+    earlier = Window.partitionBy(*group).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*group, "__b", F.coalesce(F.sum("__bp").over(earlier), F.lit(0)).alias("__op"),
+                          F.coalesce(F.sum("__bn").over(earlier), F.lit(0)).alias("__on"))
+    w = (Window.partitionBy(*group, "__b").orderBy(F.desc("score"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    pts = (per_score.join(totals, group)
-           .withColumn("cum_pos", F.sum("pos").over(w)).withColumn("cum_neg", F.sum("neg").over(w))
-           .select(*group, F.col("score").alias("threshold"),
-                   (F.col("cum_neg") / F.col("N")).alias("fpr"),
-                   (F.col("cum_pos") / F.col("P")).alias("tpr")))
-    origin = totals.select(*group, F.lit(None).cast("double").alias("threshold"),
+    pts = (ps.join(offsets, [*group, "__b"])
+           .select(*group, "__b", F.col("score").alias("__key"), F.col("score").alias("threshold"),
+                   ((F.col("__on") + F.sum("neg").over(w)) / F.col("N")).alias("fpr"),
+                   ((F.col("__op") + F.sum("pos").over(w)) / F.col("P")).alias("tpr")))
+    origin = totals.select(*group, F.lit(ORIGIN_BLOCK).cast("long").alias("__b"),
+                           F.lit(float("inf")).alias("__key"), F.lit(None).cast("double").alias("threshold"),
                            F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    # The origin sorts first: NULL threshold placed before every score.
-    order = Window.partitionBy(*group).orderBy(F.desc_nulls_first("threshold"))
-    seq = origin.unionByName(pts)
-    seq = (seq.withColumn("pf", F.lag("fpr").over(order)).withColumn("nf", F.lead("fpr").over(order))
-           .withColumn("pt", F.lag("tpr").over(order)).withColumn("nt", F.lead("tpr").over(order)))
+    seq = origin.unionByName(pts.withColumn("__b", F.col("__b").cast("long")))
+    # Neighbours inside a block, then across block edges.
+    inner = Window.partitionBy(*group, "__b").orderBy(F.desc("__key"))
+    seq = (seq.withColumn("pf", F.lag("fpr").over(inner)).withColumn("nf", F.lead("fpr").over(inner))
+           .withColumn("pt", F.lag("tpr").over(inner)).withColumn("nt", F.lead("tpr").over(inner)))
+    edges = seq.groupBy(*group, "__b").agg(
+        F.max_by(F.struct("fpr", "tpr"), "__key").alias("__first"),
+        F.min_by(F.struct("fpr", "tpr"), "__key").alias("__last"))
+    by_block = Window.partitionBy(*group).orderBy("__b")
+    edges = edges.select(*group, "__b", F.lag("__last").over(by_block).alias("__prev"),
+                         F.lead("__first").over(by_block).alias("__next"))
+    seq = (seq.join(edges, [*group, "__b"])
+           .withColumn("pf", F.coalesce("pf", F.col("__prev.fpr")))
+           .withColumn("pt", F.coalesce("pt", F.col("__prev.tpr")))
+           .withColumn("nf", F.coalesce("nf", F.col("__next.fpr")))
+           .withColumn("nt", F.coalesce("nt", F.col("__next.tpr"))))
     interior = F.col("pf").isNotNull() & F.col("nf").isNotNull()
     flat = ((F.col("fpr") == F.col("pf")) & (F.col("fpr") == F.col("nf"))) | (
         (F.col("tpr") == F.col("pt")) & (F.col("tpr") == F.col("nt")))
-    kept = seq.filter(~(interior & flat))
-    return kept.select(
-        *group, (F.row_number().over(order) - 1).cast("int").alias("point_no"),
-        "threshold", "fpr", "tpr")
+    kept = seq.filter(~(interior & flat)).select(*group, "__b", "__key", "threshold", "fpr", "tpr")
+    numbered = block_row_numbers(kept, group, [F.desc("__key")], F.col("__b"), "__rn")
+    return numbered.select(*group, (F.col("__rn") - 1).cast("int").alias("point_no"),
+                           "threshold", "fpr", "tpr")
 
 
 def fold_summary_population(fold_metrics: DataFrame) -> DataFrame:

@@ -44,3 +44,33 @@ def test_example_from_the_definition(spark):
     rows = [("x", 1, 0.9), ("x", 1, 0.6), ("x", 1, 0.4), ("x", 0, 0.6), ("x", 0, 0.3), ("x", 0, 0.1)]
     df = spark.createDataFrame(rows, "g string, label int, score double")
     assert abs(metrics.roc_auc(df, ["g"]).first()["auc"] - 7.5 / 9) < 1e-12
+
+
+def brute_roc(rows):
+    pos = sum(1 for lab, _ in rows if lab == 1)
+    neg = sum(1 for lab, _ in rows if lab == 0)
+    pts = [(None, 0.0, 0.0)]
+    for t in sorted({s for _, s in rows}, reverse=True):
+        tp = sum(1 for lab, s in rows if lab == 1 and s >= t)
+        fp = sum(1 for lab, s in rows if lab == 0 and s >= t)
+        pts.append((t, fp / neg, tp / pos))
+    keep = [pts[0]]
+    for i in range(1, len(pts) - 1):
+        (_, pf, pt), (_, f, t), (_, nf, nt) = pts[i - 1], pts[i], pts[i + 1]
+        if not ((f == pf and f == nf) or (t == pt and t == nt)):
+            keep.append(pts[i])
+    keep.append(pts[-1])
+    return [(i, t, f, tp) for i, (t, f, tp) in enumerate(keep)]
+
+
+def test_roc_points_match_plain_curve(spark):
+    rng = random.Random(13)
+    # Made-up scores spread over many score blocks, with some ties.
+    rows = [(rng.randint(0, 1), round(rng.random(), rng.choice([1, 3, 6]))) for _ in range(300)]
+    df = spark.createDataFrame([("g", lab, s) for lab, s in rows], "g string, label int, score double")
+    got = [(r["point_no"], r["threshold"], r["fpr"], r["tpr"])
+           for r in metrics.roc_points(df, ["g"]).orderBy("point_no").collect()]
+    want = brute_roc(rows)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[0] == w[0] and g[1] == w[1] and abs(g[2] - w[2]) < 1e-12 and abs(g[3] - w[3]) < 1e-12
