@@ -253,7 +253,7 @@ def loso_predictions(matrix: DataFrame, folds: DataFrame, families, fit_one=None
 
 def materialize_predictions(df: DataFrame) -> DataFrame:
     from cohortlens.session import materialize
-    return materialize(df, "predictions")
+    return materialize(df)
 
 
 def holdout_predictions(matrix: DataFrame, split: DataFrame, families,

@@ -66,7 +66,7 @@ class ExpandedPrep:
         el = self.t.export_lines.drop("study_id").join(ids, "file_id")
         # Written once: every later stage reads these lines, and the full line
         # table (the largest input) is then scanned a single time.
-        return materialize(exports.prepared_lines(el), "expanded_lines")
+        return materialize(exports.prepared_lines(el))
 
     @cached_property
     def formats(self) -> DataFrame:
@@ -111,8 +111,7 @@ class ExpandedPrep:
             F.avg(parse_decimal(F.col("raw"))).alias("value"))
         labels = self.labelled_lines.groupBy("study_id", "sample_id").agg(
             F.min_by("label", "row_no").alias("label"))
-        return materialize(values.join(labels, KEYS).select(*KEYS, "feature", "value", "label"),
-                           "long_measurements")
+        return materialize(values.join(labels, KEYS).select(*KEYS, "feature", "value", "label"))
 
     @cached_property
     def samples(self) -> DataFrame:
@@ -147,7 +146,7 @@ class ExpandedPrep:
 
     @cached_property
     def z(self) -> DataFrame:
-        return materialize(cleaning.log_zscore(self.imputed, False, SCOPE, KEYS), "zscore")
+        return materialize(cleaning.log_zscore(self.imputed, False, SCOPE, KEYS))
 
     @cached_property
     def pathway_scores(self) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +19,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
 }
 
 
@@ -70,15 +71,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), *parts)
 
 
-def materialize(df, name: str = "stage"):
-    """Write ``df`` once into the shared folder and continue from the copy.
+def materialize(df):
+    """Compute ``df`` once, store its rows in the shared folder and go on from there.
 
     Used at stage boundaries of long plans: later stages start from the
     stored rows (which survive the loss of an executor) and their plans stay
-    small. Each call writes a fresh folder, so concurrent runs never share
-    one.
+    small. Spark deletes the stored rows once nothing refers to them any more,
+    where ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on, as in
+    sessions built here.
     """
-    spark = df.sparkSession
-    path = work_path(spark, "stages", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
