@@ -33,8 +33,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that ten of them or more share; those left empty go."""
-    cut = line_dedup.drop_shared_lines(docs).where("n_dropped = 0 or text <> ''")
+    """Lines that ten documents or more share stay only where they come first; documents left empty go."""
+    cut = line_dedup.drop_shared_lines(docs, keep_first=True).where("n_dropped = 0 or text <> ''")
     return cut.withColumns(_with_text(docs, F.col("text"))).select(*docs.columns)
 
 
