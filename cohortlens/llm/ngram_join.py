@@ -15,7 +15,7 @@ from cohortlens.llm.words import mix, signed, window_hashes, word_hashes
 from cohortlens.session import materialize
 
 #: Orders in which sets are sorted, and how many leading grams name a subtree.
-#: Two sets with a similarity of 0.8 share no subtree with a probability below 1e-8.
+#: Two sets with a similarity of 0.8 share no subtree with a probability below 1e-7.
 ORDERS, DEPTH = 48, 5
 #: Sets with fewer grams than SMALL are also placed by SHORT leading grams.
 SMALL, SHORT = 40, 2
