@@ -14,7 +14,6 @@ Layout:
 * ``operators`` -- DataFrame-to-DataFrame steps (cleaning, combining, splits,
                    models, metrics).
 * ``plans``     -- the four preparation profiles and the model-run plans.
-* ``streaming`` -- no stream sources: a new cohort means a batch re-run.
 * ``jobs``      -- one function per named job, taking ``(spark, data_dir)``.
 """
 

@@ -41,13 +41,14 @@ def count_char(c: Column, ch: str) -> Column:
 def _quoted_fields(line: Column, delim: str) -> Column:
     # Each field is preceded by exactly one delimiter once one is prepended, so
     # every match is non-empty; a field is a run of plain characters and
-    # quoted segments (a stray quote counts as a plain character).
+    # quoted segments (a stray quote counts as a plain character). Runs are
+    # possessive: the regex engine would otherwise recurse once per character.
     d = "\\t" if delim == "\t" else delim
-    pattern = f'{d}((?:[^{d}"]|"(?:[^"]|"")*"|")*)'
+    pattern = f'{d}((?:[^{d}"]++|"(?:[^"]++|"")*+"|")*+)'
     fields = F.regexp_extract_all(F.concat(F.lit(delim), line), F.lit(pattern), 1)
     return F.transform(
         fields,
-        lambda f: F.replace(F.regexp_replace(f, r'"((?:[^"]|"")*)"', "$1"), F.lit('""'), F.lit('"')),
+        lambda f: F.replace(F.regexp_replace(f, r'"((?:[^"]++|"")*+)"', "$1"), F.lit('""'), F.lit('"')),
     )
 
 

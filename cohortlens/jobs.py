@@ -3,29 +3,29 @@
 ``data_dir`` holds the input tables as ``<table>.parquet``. Jobs that write
 outputs (prepared matrices, reports, models) put them under the session's
 shared folder (``spark.checkpoint.dir``) unless an output folder is given;
-the folder is derived from the input path, so a re-run overwrites its own
-output with identical rows.
+each run then gets a folder of its own, so results that are still in use stay
+readable.
 """
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import names as name_rules
 from cohortlens.operators import cleaning, combine, features, labels, metrics
 from cohortlens.plans.expanded import ExpandedPrep
-from cohortlens.session import work_path
-from cohortlens.sources import exports, files, metadata, registry, search
+from cohortlens.session import materialize, work_path
+from cohortlens.sources import exports, files, metadata, registry, search, sinks
 from cohortlens.sources.tables import Tables
 
 
 def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Default output folder of a job for one input folder."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return work_path(spark, "outputs", job, tag)
+    """A new output folder for one run of a job, so that no run replaces what another still reads."""
+    return work_path(spark, "outputs", job, uuid.uuid4().hex)
 
 
 # -- sources ------------------------------------------------------------------
@@ -350,19 +350,38 @@ def merge_assays(spark, data_dir):
     return _intersect(spark, data_dir).merged_assays
 
 
-def align_labels(spark, data_dir):
-    """Samples with a feature-major cell in their study and a token-rule label."""
+def align_labels(spark, data_dir, out_dir: str | None = None):
+    """Samples with a feature-major cell in their study and a token-rule label.
+
+    Studies with cells but without such a sample are skipped and written to
+    the rejects; the run fails when every study is.
+    """
+    from cohortlens.operators.quarantine import study_rejects
     t = Tables(spark, data_dir)
-    cells = exports.read_feature_major(t.export_lines).select("study_id", "sample_id").distinct()
+    cells = (exports.read_feature_major(t.export_lines).filter(F.col("study_id").isNotNull())
+             .select("study_id", "sample_id").distinct())
     lab = labels.label_token(metadata.extract_sample_factors_flexible(t.export_lines, t.raw_files))
-    aligned = cells.join(lab.select("study_id", "sample_id", "label"), ["study_id", "sample_id"])
-    missing = cells.select("study_id").distinct().join(
-        aligned.select("study_id").distinct(), "study_id", "left_anti").limit(1).collect()
-    if missing:
-        raise ValueError(f"study {missing[0]['study_id']} has no sample with both measurements and a label")
+    aligned = materialize(cells.join(lab.select("study_id", "sample_id", "label"), ["study_id", "sample_id"]))
+    skipped = cells.select("study_id").distinct().join(aligned, "study_id", "left_anti")
+    sinks.write_report(study_rejects("intersect", skipped, "label", "no_labelled_rows"),
+                       out_dir or output_dir(spark, "align_labels", data_dir), "rejects")
+    if aligned.isEmpty():
+        raise ValueError("no study has a sample with both measurements and a label")
     return aligned
 
 
+def study_compatibility(spark, data_dir):
+    """Common features and agreeing or conflicting samples of every two studies."""
+    t = Tables(spark, data_dir)
+    return labels.study_compatibility(_intersect(spark, data_dir).kept,
+                                      metadata.extract_sample_factors_strict(t.export_lines, t.raw_files))
+
+
+def sample_covariates(spark, data_dir):
+    """Age and sex of every sample that the expanded profile prepares."""
+    return _expanded(spark, data_dir).covariates
+
+
 def feature_coverage(spark, data_dir):
     """In how many intersect studies each feature survives cleaning."""
     return _intersect(spark, data_dir).feature_coverage
@@ -404,14 +423,22 @@ def prepare_paired(spark, data_dir, out_dir: str | None = None, studies: list[st
 
 def quarantine_inputs(spark, data_dir, out_dir: str | None = None):
     """Rejected files and studies of all four profiles, written as a table."""
-    from cohortlens.operators.quarantine import file_rejects
+    from cohortlens.operators.quarantine import file_rejects, study_rejects
     e = _expanded(spark, data_dir)
     i = _intersect(spark, data_dir)
     p = _paired(spark, data_dir)
     m = _merged(spark, data_dir)
+
+    def rejects(profile, prep, labelled):
+        """Unreadable files, and studies whose files can be read but that have no labelled sample."""
+        bad = file_rejects(profile, prep.chosen, prep.lines, prep.formats, None).cache()
+        bare = (prep.chosen.select("study_id").distinct().join(labelled, "study_id", "left_anti")
+                .join(bad, "study_id", "left_anti"))
+        return bad.unionByName(study_rejects(profile, bare, "label", "no_labelled_rows"))
+
     out = (e.rejects
-           .unionByName(file_rejects("intersect", i.chosen, i.lines, i.formats, None, layout="feature_major"))
-           .unionByName(file_rejects("paired", p.chosen, p.lines, p.formats, None, layout="feature_major"))
+           .unionByName(rejects("intersect", i, i.aligned))
+           .unionByName(rejects("paired", p, labels.label_exact(p.strict_factors)))
            .unionByName(file_rejects("merged", m.chosen, m.lines, m.formats, m.roles, need_id=False)))
     path = f"{out_dir or output_dir(spark, 'quarantine_inputs', data_dir)}/rejects"
     out.write.mode("overwrite").parquet(path)
@@ -439,12 +466,26 @@ def quarantine_inputs(spark, data_dir, out_dir: str | None = None):
 
 # -- model runs on the expanded matrix -------------------------------------------
 
+# Finished preparations of this process: (application, input folder) -> output folder.
+_PREPARED: dict[tuple[str, str], str] = {}
+
+
 def _prepared(spark, data_dir):
-    """The written expanded matrix and its feature order."""
-    from cohortlens.sources.sinks import read_feature_index
-    out = output_dir(spark, "prepare_expanded", data_dir)
-    matrix = prepare_expanded(spark, data_dir, out)
-    return matrix, read_feature_index(spark, out)
+    """The expanded matrix and its feature order, prepared once per session and input folder.
+
+    ``data_dir`` may also be the output folder of an earlier ``prepare_expanded``.
+    """
+    from cohortlens.sources.sinks import read_feature_index, read_matrix
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _PREPARED:
+        try:
+            read_matrix(spark, data_dir)
+            _PREPARED[key] = data_dir
+        except AnalysisException:  # no stored matrix there: these are input tables
+            out = output_dir(spark, "prepare_expanded", data_dir)
+            prepare_expanded(spark, data_dir, out)
+            _PREPARED[key] = out
+    return read_matrix(spark, _PREPARED[key]), read_feature_index(spark, _PREPARED[key])
 
 
 def loso_folds(spark, data_dir):

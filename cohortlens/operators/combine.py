@@ -41,9 +41,9 @@ def feature_index_frame(spark: SparkSession, names: list[str]) -> DataFrame:
 def pivot_matrix(columns: DataFrame, labels: DataFrame, names: list[str]) -> DataFrame:
     """One dense vector per sample in ``names`` order; absent columns are 0.
 
-    The sample's present columns are gathered into a map from position to
-    value, and the vector is read off that map, so no wide pivot (and no
-    grid of samples by all columns) is ever materialised.
+    The sample's present columns are gathered in the stored order and the gaps
+    between them filled with zeros, so no wide pivot (and no grid of samples
+    by all columns) is ever materialised.
     Columns: study_id, sample_id, label, values.
     """
     spark = columns.sparkSession
@@ -52,11 +52,13 @@ def pivot_matrix(columns: DataFrame, labels: DataFrame, names: list[str]) -> Dat
     n = len(names)
     indexed = columns.join(index, columns["column"] == index["feature"])
     per_sample = indexed.groupBy("study_id", "sample_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", "value"))).alias("__m"))
-    vec = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                      lambda i: F.coalesce(F.try_element_at(F.col("__m"), i), F.lit(0.0)))
-    if n == 0:
-        vec = F.array().cast("array<double>")
+        F.array_sort(F.collect_list(F.struct("idx", "value"))).alias("__e"))
+    # Zeros up to each present column, then its value; the work is linear in the width.
+    def upto(e, i):
+        before = F.coalesce(F.get("__e", i - 1).idx, F.lit(-1))
+        return F.concat(F.array_repeat(F.lit(0.0), e.idx - before - 1), F.array(F.coalesce(e.value, F.lit(0.0))))
+    vec = F.concat(F.flatten(F.transform("__e", upto)),
+                   F.array_repeat(F.lit(0.0), F.lit(n - 1) - F.element_at("__e", -1).idx))
     out = per_sample.join(labels.select("study_id", "sample_id", "label"), ["study_id", "sample_id"])
     return out.select("study_id", "sample_id", F.col("label").cast("int").alias("label"),
                       vec.alias("values"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import label_substring
 from cohortlens.functions.numbers import parse_decimal
+from cohortlens.functions.text import strip_ws
 from cohortlens.operators import cleaning, combine
 from cohortlens.operators.features import detect_numeric_features, harmonize, pathway_members
 from cohortlens.session import materialize
@@ -117,6 +118,23 @@ class ExpandedPrep:
     def samples(self) -> DataFrame:
         return self.long_measurements.select(*KEYS, "label").distinct().cache()
 
+    @cached_property
+    def covariates(self) -> DataFrame:
+        """Age and sex of each sample, as written on the line that gives its label.
+
+        The leftmost column named age or age_years, and sex, counts, whatever
+        its case. Values that aren't understood are NULL; none are filled in.
+        """
+        first = self.labelled_lines.groupBy(*KEYS).agg(F.min_by(F.struct("header", "fields"), "row_no").alias("line"))
+
+        def cell(*names: str):
+            named = F.transform("line.header", lambda name: F.lower(strip_ws(name)).isin(*names))
+            return strip_ws(F.get("line.fields", F.array_position(named, True).cast("int") - 1))
+        sex = F.lower(cell("sex"))
+        return first.join(self.samples.select(*KEYS), KEYS, "left_semi").select(
+            *KEYS, parse_decimal(cell("age", "age_years")).alias("age_years"),
+            F.when(sex.isin("f", "female"), "F").when(sex.isin("m", "male"), "M").alias("sex"))
+
     # -- cleaning -------------------------------------------------------------
     @cached_property
     def missingness(self) -> DataFrame:

@@ -12,10 +12,11 @@ from cohortlens.functions.text import strip_ws
 FORCED_STUDY_IDS = ("ST000046", "ST000047", "ST000462")
 VALID_STUDY_ID = r"^ST[0-9]{6}$"
 
+# Runs are possessive: the regex engine would otherwise recurse once per character.
 # A JSON string token and whether a colon follows it (then it is a key).
-_JSON_STRING = r'"((?:[^"\\]|\\.)*)"\s*(:?)'
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"\s*(:?)'
 # The value of a study_id / studyid key: a string token or a scalar.
-_ID_VALUE = r'(?i)"study_?id"\s*:\s*("(?:[^"\\]|\\.)*"|[-+0-9.eE]+|true|false)'
+_ID_VALUE = r'(?i)"study_?id"\s*:\s*("(?:[^"\\]++|\\.)*+"|[-+0-9.eE]+|true|false)'
 
 
 def _unescape(token):
