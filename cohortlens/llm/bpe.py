@@ -35,15 +35,16 @@ def load_tokenizer(spark: SparkSession, path: str | None = None) -> str:
 
 
 class _Memory(dict):
-    """Remembers what ``make`` returned; starts anew when it is full."""
+    """Remembers what ``make`` returned; when full, keeps only what is asked for again."""
 
     def __init__(self, make, size: int):
-        self.make, self.size = make, size
+        self.make, self.size, self.older = make, size, {}
 
     def __missing__(self, key):
         if len(self) >= self.size:
+            self.older = dict(self)
             self.clear()
-        self[key] = value = self.make(key)
+        self[key] = value = self.older[key] if key in self.older else self.make(key)
         return value
 
 
@@ -81,8 +82,9 @@ class ChunkEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _run(self, run: str) -> bytes:
-        letters = run.encode("utf-8").decode("latin-1").translate(BYTE_LETTERS)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
+        # Pieces hold no blanks, so their ASCII bytes stand for themselves.
+        letters = run if run.isascii() else run.encode("utf-8").decode("latin-1").translate(BYTE_LETTERS)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(letters)])
 
     def _words(self, data: bytes) -> bytes:
         """The ids of text that starts and ends between words."""
