@@ -25,13 +25,13 @@ def shared_credit(queries: np.ndarray, items: np.ndarray, near: int) -> np.ndarr
 
     Both arguments hold places: column p tells at which place a vector sees
     pivot p, or ``near`` if it is not among its nearest. A pair then gains
-    near - max(place, place) for each pivot that both see, so only the posting lists of
-    the pivots are walked.
+    near - max(place, place) for each pivot that both see. The lists are walked
+    pivot by pivot, each by the queries that see it.
     """
-    credit = np.zeros((len(queries), len(items)), np.int32)
-    for p in range(queries.shape[1]):
-        q, v = np.flatnonzero(queries[:, p] < near), np.flatnonzero(items[:, p] < near)
-        credit[q[:, None], v] += near - np.maximum(queries[q, p][:, None], items[v, p])
+    credit = np.zeros((len(queries), len(items)), np.int16)
+    for own, listed in zip(near - queries.T, np.ascontiguousarray(near - items.T), strict=True):
+        asking = np.flatnonzero(own)
+        credit[asking] += np.minimum(own[asking, None], listed)
     return credit
 
 
@@ -77,7 +77,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, reach: fl
                 scores = vectors[some] @ vectors[theirs].T
                 scores[shared_credit(places[some], places[theirs], near) < least] = -np.inf
                 scores[ids[some][:, None] == ids[theirs]] = -np.inf
-                last = np.partition(scores, -min(k, len(theirs)), axis=1)[:, -min(k, len(theirs))]
+                # At least k groups of items: the k-th best of their best scores is no better than the k-th score.
+                groups = np.arange(0, len(theirs), max(1, min(32, len(theirs) // k)))
+                tops, place = np.maximum.reduceat(scores, groups, axis=1), -min(k, len(theirs))
+                last = np.partition(tops, place, axis=1)[:, place]
                 q, v = np.nonzero((scores > -np.inf) & (scores >= (last - 1e-9 * np.maximum(1, np.abs(last)))[:, None]))
                 # Row by row, so that equal vectors get equal scores.
                 exact = np.einsum("ij,ij->i", vectors[some[q]], vectors[theirs[v]])
