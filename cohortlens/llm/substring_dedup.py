@@ -15,6 +15,7 @@ from cohortlens.session import materialize
 #: Words in the grams that choose where blocks begin and end.
 ANCHOR = 8
 IDENTITY = ["doc_id", "text_hash"]
+BLOCK = ["start", "count", "anchor", "content"]
 
 
 def reference_blocks(windows: np.ndarray, words: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
@@ -55,18 +56,17 @@ def drop_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = {"start": [], "count": [], "anchor": [], "content": []}
-            sizes = np.zeros(len(batch), int)
-            for i, text in enumerate(batch["text"]):
+            rows = []
+            for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"], strict=True):
                 words = word_hashes(text)
                 if len(words) >= width:
                     start, count, anchor, content = reference_blocks(window_hashes(words, width), words, width)
-                    sizes[i] = len(start)
-                    for name, values in zip(found, (start, count, signed(anchor), signed(content)), strict=True):
-                        found[name].append(values)
-            yield _rows(batch, sizes, **found)
+                    rows.append((doc_id, text_hash, start.astype("i4"), count.astype("i4"), signed(anchor), signed(content)))
+            yield pd.DataFrame(rows, columns=[*IDENTITY, *BLOCK])
 
-    blocks = known.mapInPandas(index, "doc_id long, text_hash long, start int, count int, anchor long, content long")
+    lists = "start array<int>, count array<int>, anchor array<long>, content array<long>"
+    stored = materialize(known.mapInPandas(index, f"doc_id long, text_hash long, {lists}"))
+    blocks = stored.select(*IDENTITY, F.inline(F.arrays_zip(*BLOCK)))
     shared = (blocks.groupBy("anchor")
               .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
                    (F.min("content") != F.max("content")).alias("differ"))
