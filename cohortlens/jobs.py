@@ -421,6 +421,12 @@ def prepare_paired(spark, data_dir, out_dir: str | None = None, studies: list[st
     return _paired(spark, data_dir, studies).write(out_dir or output_dir(spark, "prepare_paired", data_dir))
 
 
+def prepare_pairs(spark, data_dir, out_dir: str | None = None):
+    """Paired preparation of every pair in ``paired_lines``, each on its own."""
+    from cohortlens.plans import pairs
+    return pairs.prepare_pairs(Tables(spark, data_dir).paired_lines, out_dir or output_dir(spark, "prepare_pairs", data_dir))
+
+
 def quarantine_inputs(spark, data_dir, out_dir: str | None = None):
     """Rejected files and studies of all four profiles, written as a table."""
     from cohortlens.operators.quarantine import file_rejects, study_rejects
