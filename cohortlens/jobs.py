@@ -192,6 +192,11 @@ def _expanded(spark, data_dir, **kw) -> ExpandedPrep:
     return ExpandedPrep(Tables(spark, data_dir), **kw)
 
 
+def prepare_expanded_rejects(spark, data_dir):
+    """The cohorts and features that the expanded profile leaves out, with the reason."""
+    return _expanded(spark, data_dir).left_out
+
+
 def long_measurements(spark, data_dir):
     return _expanded(spark, data_dir).long_measurements
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import label_substring
 from cohortlens.functions.numbers import parse_decimal
-from cohortlens.functions.text import strip_ws
+from cohortlens.functions.text import file_name, strip_ws
 from cohortlens.operators import cleaning, combine
 from cohortlens.operators.features import detect_numeric_features, harmonize, pathway_members
 from cohortlens.session import materialize
@@ -208,6 +208,39 @@ class ExpandedPrep:
             PROFILE, self.chosen_files, self.lines, self.formats, self.roles,
             self.labelled_lines, self.numeric, self.long_measurements, self.log_rejects)
 
+    @cached_property
+    def left_out(self) -> DataFrame:
+        """Why each selected cohort without a row in the matrix, and each dropped feature, is left out.
+
+        (profile, study_id, file_id, stage, reason, detail). A cohort has the first reason that
+        holds, in the order of the stages select, read, label and clean; file_id is given where
+        the chosen file could not be read. A dropped feature is named in detail.
+        """
+        sizes = self.lines.groupBy("file_id").agg(
+            F.count_if(~F.col("blank")).alias("n_filled"), F.count_if(~F.col("blank") & ~F.col("comment")).alias("n_table"))
+        files = (self.chosen_files.select("study_id", "file_id", file_name(F.col("path")).alias("name"))
+                 .join(sizes, "file_id", "left").join(self.formats.select("file_id", "layout"), "file_id", "left")
+                 .join(self.roles.select("file_id", "id_pos", "diagnosis_pos"), "file_id", "left"))
+        labelled = self.labelled_lines.select("study_id", F.lit(True).alias("labelled")).distinct()
+        missing = (select_cohorts(self.t.cohorts).select("study_id").distinct()
+                   .join(self.z.select("study_id").distinct(), "study_id", "left_anti")
+                   .join(files, "study_id", "left").join(labelled, "study_id", "left"))
+        unread = (F.when(F.coalesce("n_filled", F.lit(0)) == 0, "no_lines").when(F.col("n_table") <= 1, "header_only")
+                  .when(F.contains("name", F.lit("_mwtab")), "metadata_file")
+                  .when((F.col("layout") == "feature_major") | F.col("id_pos").isNull(), "no_id_column")
+                  .when(F.col("diagnosis_pos").isNull(), "no_diagnosis_column"))
+        verdict = (F.when(F.col("file_id").isNull(), F.struct(F.lit("select").alias("stage"), F.lit("no_file").alias("reason")))
+                   .when(unread.isNotNull(), F.struct(F.lit("read").alias("stage"), unread.alias("reason")))
+                   .when(F.col("labelled").isNull(), F.struct(F.lit("label").alias("stage"), F.lit("no_labelled_rows").alias("reason")))
+                   .otherwise(F.struct(F.lit("clean").alias("stage"), F.lit("no_numeric_features").alias("reason"))))
+        none = F.lit(None)
+        studies = missing.withColumn("why", verdict).select(
+            F.lit(PROFILE).alias("profile"), "study_id", F.when(F.col("why.stage") == "read", F.col("file_id")).alias("file_id"),
+            "why.stage", "why.reason", none.cast("string").alias("detail"))
+        return studies.unionByName(self.log_rejects.select(
+            F.lit(PROFILE).alias("profile"), "study_id", none.cast("long").alias("file_id"), F.lit("clean").alias("stage"),
+            F.lit("dropped_feature").alias("reason"), F.col("feature").alias("detail")))
+
     def write(self, out_dir: str) -> DataFrame:
         """Write matrix, feature order, rejects and summary; return the matrix."""
         return write_prepared(self.matrix, self.feature_names, self.rejects,
