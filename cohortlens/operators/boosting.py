@@ -1,0 +1,253 @@
+"""Boosted decision trees that are grown in one job, from histograms of all tasks.
+
+Every task keeps its rows as one byte per feature. A split is chosen from the sum
+of all tasks' histograms, which they exchange at a barrier, so a fit is a single
+Spark job instead of one per tree level. Should an executor be lost, Spark starts
+the job's tasks again together. The tasks have to run side by side; with more than one,
+dynamic allocation must be off. A matrix that fits one task needs no barrier.
+"""
+
+from __future__ import annotations
+
+import base64
+import heapq
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark import BarrierTaskContext
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Bytes of features in one task, before they are binned.
+TASK_BYTES = 256 * 1024 * 1024
+#: Characters in one message between tasks.
+MESSAGE = 16 * 1024 * 1024
+#: Cells that are added to a histogram at once.
+CELLS = 1 << 22
+TREE = ["feature", "cut", "child", "value"]
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """How trees grow: best split first, until ``leaves`` or ``depth`` is reached."""
+
+    rounds: int = 100
+    rate: float = 0.1
+    depth: int = 30
+    leaves: int = 1 << 30
+    #: Shares of the rows and features that each tree sees.
+    rows: float = 1.0
+    columns: float = 1.0
+    #: Least rows and least second derivative in a leaf, and the L2 penalty on its value.
+    leaf_rows: int = 20
+    leaf_hessian: float = 1e-3
+    penalty: float = 0.0
+    bins: int = 255
+    seed: int = 42
+
+
+def best_split(histogram: np.ndarray, how: Boosting) -> tuple[float, int, int]:
+    """(gain, column, bin) of the best split of a node; rows up to the bin go left."""
+    if histogram[2, 0].sum() < 2 * how.leaf_rows:
+        return 0.0, 0, 0
+    left = histogram.cumsum(axis=2)
+    total, left = left[:, :1, -1:], left[:, :, :-1]
+    right = total - left
+    fits = ((np.minimum(left[2], right[2]) >= how.leaf_rows)
+            & (np.minimum(left[1], right[1]) >= how.leaf_hessian))
+    worth = lambda s: s[0] * s[0] / (s[1] + (how.penalty + 1e-12))
+    gain = np.where(fits, worth(left) + worth(right) - worth(total), 0.0)
+    best = int(gain.argmax())
+    return float(gain.flat[best]), *divmod(best, gain.shape[1])
+
+
+@dataclass(eq=False)
+class Node:
+    """A node's rows in this task, its histogram over all tasks, and its best split."""
+
+    rows: np.ndarray
+    sums: np.ndarray
+    depth: int
+    split: tuple[float, int, int]
+    children: tuple[Node, Node] | None = None
+
+
+def grow_tree(codes: np.ndarray, slopes: np.ndarray, how: Boosting,
+              add_up: Callable[[np.ndarray], np.ndarray]) -> tuple[list[list], np.ndarray]:
+    """Nodes [column, bin, left child, value] of one tree, and the value that each row gets.
+
+    ``slopes`` holds each row's first and second derivative and whether the tree sees it. Leaves have
+    no child (0); a right child follows its left one. When the next node to split has no
+    histograms for its children yet, those of all waiting nodes are added up along with them.
+    """
+    width = codes.shape[1]
+    offsets = np.arange(width) * how.bins
+    step = max(1, CELLS // width)
+
+    def histogram(rows: np.ndarray) -> np.ndarray:
+        out = np.zeros((3, width * how.bins))
+        rows = rows[slopes[2, rows] > 0]
+        for at in range(0, len(rows), step):
+            part = rows[at:at + step]
+            cells = (codes[part] + offsets).ravel()
+            for total, slope in zip(out, slopes):
+                total += np.bincount(cells, np.repeat(slope[part], width), len(total))
+        return out.reshape(3, width, how.bins)
+
+    def node(rows: np.ndarray, sums: np.ndarray, depth: int) -> Node:
+        return Node(rows, sums, depth, best_split(sums, how) if depth < how.depth else (0.0, 0, 0))
+
+    def divide(parents: list[Node]) -> None:
+        sides = [codes[p.rows, p.split[1]] <= p.split[2] for p in parents]
+        lefts = add_up(np.stack([histogram(p.rows[side]) for p, side in zip(parents, sides)]))
+        for p, side, left in zip(parents, sides, lefts):
+            p.children = node(p.rows[side], left, p.depth + 1), node(p.rows[~side], p.sums - left, p.depth + 1)
+
+    nodes, placed, waiting = [], [], []
+
+    def place(new: Node) -> None:
+        slope, curve, _ = new.sums[:, 0].sum(axis=1)
+        if new.split[0] > 1e-9:
+            heapq.heappush(waiting, (-new.split[0], len(nodes), new))
+        nodes.append([0, 0, 0, -how.rate * slope / max(curve + how.penalty, 1e-12)])
+        placed.append(new)
+
+    every = np.arange(len(codes))
+    place(node(every, add_up(histogram(every)), 0))
+    leaves = 1
+    while waiting and leaves < how.leaves:
+        if not waiting[0][2].children:
+            divide([n for *_, n in heapq.nsmallest(how.leaves - leaves, waiting) if not n.children])
+        _, at, parent = heapq.heappop(waiting)
+        nodes[at][:3] = *parent.split[1:], len(nodes)
+        for child in parent.children:
+            place(child)
+        leaves += 1
+    change = np.zeros(len(codes))
+    for (_, _, child, value), leaf in zip(nodes, placed):
+        if not child:
+            change[leaf.rows] = value
+    return nodes, change
+
+
+def boost(values: np.ndarray, labels: np.ndarray, weights: np.ndarray, how: Boosting, task: int,
+          gather: Callable[[np.ndarray], list[np.ndarray]]) -> Iterator[pd.DataFrame]:
+    """The trees, as frames (tree, feature, cut, child, value), for the logistic loss.
+
+    The first, a single leaf, is the log-odds of the labels. All tasks get the same trees. ``gather`` gives
+    the arrays that all tasks passed to it.
+    """
+    add_up = lambda part: np.sum(gather(part), axis=0)
+    levels = np.linspace(0, 1, how.bins + 1)[1:-1]
+    own = np.quantile(values, levels, axis=0, method="higher") if len(values) else np.full((len(levels), values.shape[1]), np.nan)
+    cuts = np.nanquantile(np.concatenate(gather(own)), levels, axis=0, method="higher")
+    codes = np.stack([np.searchsorted(cut, x) for cut, x in zip(cuts.T, values.T)], axis=1).astype(np.uint8)
+    positive, total = add_up(np.array([weights @ labels, weights.sum()]))
+    share = np.clip(positive / total, 1e-9, 1 - 1e-9)
+    margin = np.full(len(labels), np.log(share / (1 - share)))
+    yield pd.DataFrame({"tree": [0], "feature": [0], "cut": [0.0], "child": [0], "value": [np.log(share / (1 - share))]})
+    width = values.shape[1]
+    for tree in range(1, how.rounds + 1):
+        chance = 1 / (1 + np.exp(-margin))
+        seen = np.random.default_rng([how.seed, tree, task]).random(len(labels)) < how.rows
+        columns = np.sort(np.random.default_rng([how.seed, tree]).permutation(width)[:max(1, round(how.columns * width))])
+        slopes = np.stack([(chance - labels) * weights, chance * (1 - chance) * weights, np.ones(len(labels))]) * seen
+        nodes, change = grow_tree(codes[:, columns], slopes, how, add_up)
+        margin += change
+        column, cut, child, value = (np.array(part) for part in zip(*nodes))
+        yield pd.DataFrame({"tree": tree, "feature": columns[column], "cut": cuts[cut, columns[column]],
+                            "child": child, "value": value})
+
+
+def _exchange(part: np.ndarray) -> list[np.ndarray]:
+    """What all tasks of a barrier stage pass, arrays of one shape, in the order of their numbers.
+
+    Spark takes about a second for it, whatever the size.
+    """
+    context = BarrierTaskContext.get()
+    text = base64.b64encode(part.tobytes()).decode()
+    pieces = [context.allGather(text[at:at + MESSAGE]) for at in range(0, len(text), MESSAGE)]
+    return [np.frombuffer(base64.b64decode("".join(of_task))).reshape(part.shape) for of_task in zip(*pieces)]
+
+
+class BoostedTreesModel(Model, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``probability``, a vector of the chances of class 0 and 1."""
+
+    width = Param(Params._dummy(), "width", "features of a row", typeConverter=TypeConverters.toInt)
+    starts = Param(Params._dummy(), "starts", "first node of each tree", typeConverter=TypeConverters.toListInt)
+    feature = Param(Params._dummy(), "feature", "feature that a node asks for", typeConverter=TypeConverters.toListInt)
+    cut = Param(Params._dummy(), "cut", "largest value that goes left", typeConverter=TypeConverters.toListFloat)
+    child = Param(Params._dummy(), "child", "left child within the tree, 0 in leaves", typeConverter=TypeConverters.toListInt)
+    value = Param(Params._dummy(), "value", "what a leaf adds to the margin", typeConverter=TypeConverters.toListFloat)
+
+    def __init__(self, inputCol: str = "values", **nodes):
+        super().__init__()
+        self._set(inputCol=inputCol, **nodes)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        width, starts, feature, cut, child, value = (
+            np.array(self.getOrDefault(p)) for p in (self.width, self.starts, self.feature, self.cut, self.child, self.value))
+
+        @F.pandas_udf("double")
+        def chance(rows: pd.Series) -> pd.Series:
+            out = np.zeros(len(rows))
+            for at in range(0, len(rows), 1000):
+                x = np.vstack(rows.iloc[at:at + 1000].to_numpy())
+                if x.shape[1] != width:
+                    raise ValueError(f"rows have {x.shape[1]} features, the model has {width}")
+                node = np.tile(starts, (len(x), 1))
+                while (inner := child[node] > 0).any():
+                    right = np.take_along_axis(x, feature[node], axis=1) > cut[node]
+                    node = np.where(inner, starts + child[node] + right, node)
+                out[at:at + 1000] = 1 / (1 + np.exp(-value[node].sum(axis=1)))
+            return pd.Series(out)
+
+        return (df.withColumn("probability", chance(F.col(self.getInputCol())))
+                .withColumn("probability", array_to_vector(F.array(1 - F.col("probability"), "probability"))))
+
+
+class BoostedTrees(Estimator, HasInputCol):
+    """Fits ``Boosting`` trees to ``label`` (0 or 1) on an ``array<double>`` column.
+
+    The same rows give the same trees, in whatever order they come. ``tasks`` is chosen by the bytes of the
+    matrix, up to the cluster's parallelism, unless given.
+    """
+
+    def __init__(self, how: Boosting, inputCol: str = "values", weight: str | None = None, tasks: int | None = None):
+        super().__init__()
+        self._set(inputCol=inputCol)
+        self.how, self.weight, self.tasks = how, weight, tasks
+
+    def _fit(self, df: DataFrame) -> BoostedTreesModel:
+        how = self.how
+        rows = df.select(F.col(self.getInputCol()).alias("values"), F.col("label").cast("double").alias("label"),
+                         (F.col(self.weight) if self.weight else F.lit(1.0)).alias("weight"))
+        size = rows.agg(F.count("label").alias("rows"), F.min(F.size("values")).alias("least"),
+                        F.max(F.size("values")).alias("most")).first()
+        width = size["most"]
+        if not width or size["least"] != width:
+            raise ValueError(f"rows need equally many features, at least one; found {size['least']} to {width}")
+        tasks = self.tasks or min(-(-size["rows"] * width * 8 // TASK_BYTES), df.sparkSession.sparkContext.defaultParallelism)
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            data = pd.concat(batches)
+            values = np.vstack(data["values"].to_numpy()) if len(data) else np.zeros((0, width))
+            task = BarrierTaskContext.get().partitionId() if tasks > 1 else 0
+            for tree in boost(values, data["label"].to_numpy(float), data["weight"].to_numpy(float), how, task,
+                              _exchange if tasks > 1 else lambda part: [part]):
+                if task == 0:
+                    yield tree
+
+        rows = (rows.withColumn("h", F.xxhash64("values", "label")).repartition(tasks, "h").sortWithinPartitions("h")
+                .mapInPandas(run, "tree int, feature int, cut double, child int, value double", barrier=tasks > 1))
+        trees = rows.toPandas()  # as many nodes as the settings allow
+        starts = np.flatnonzero(np.diff(trees["tree"], prepend=-1))
+        return BoostedTreesModel(self.getInputCol(), width=width, starts=starts.tolist(),
+                                 **{name: trees[name].tolist() for name in TREE})

@@ -1,0 +1,63 @@
+"""Boosted trees on small matrices that are made up for the tests."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from cohortlens.operators import models
+from cohortlens.operators.boosting import BoostedTrees, Boosting, best_split
+
+
+def corners(spark, n=400, seed=3):
+    """Rows of class 1 where exactly one of the first two features is positive: no single split helps much."""
+    x = np.random.default_rng(seed).normal(size=(n, 4))
+    rows = [(i, int((a > 0) != (b > 0)), [a, b, *rest]) for i, (a, b, *rest) in enumerate(x.tolist())]
+    return spark.createDataFrame(rows, "sample_id long, label int, values array<double>")
+
+
+def scores(model, rows):
+    return {r["sample_id"]: r["score"] for r in models.score(model, rows, ["sample_id"]).collect()}
+
+
+def test_best_split_equals_a_search_over_all_splits():
+    rng = np.random.default_rng(1)
+    how = Boosting(bins=6, leaf_rows=2, penalty=0.5)
+    codes, slope = rng.integers(0, 6, (40, 3)), rng.normal(size=40)
+    histogram = np.array([[[w[codes[:, c] == b].sum() for b in range(6)] for c in range(3)]
+                          for w in (slope, np.ones(40), np.ones(40))])
+    worth = lambda rows: slope[rows].sum() ** 2 / (rows.sum() + 0.5)
+    every = np.ones(40, bool)
+    tried = {(c, b): worth(codes[:, c] <= b) + worth(codes[:, c] > b) - worth(every)
+             for c in range(3) for b in range(5) if 2 <= (codes[:, c] <= b).sum() <= 38}
+    gain, column, cut = best_split(histogram, how)
+    assert (column, cut) == max(tried, key=tried.get)
+    assert gain == pytest.approx(tried[column, cut])
+
+
+@pytest.mark.parametrize("preset", models.BOOSTED_PRESETS, ids=lambda p: p.name)
+def test_presets_learn_an_interaction(spark, preset):
+    fitted = models.fit(preset, corners(spark))
+    unseen = corners(spark, seed=4)
+    scored = models.score(fitted, unseen).collect()
+    assert all(0 <= r["score"] <= 1 for r in scored)
+    assert sum(r["prediction"] == r["label"] for r in scored) > 0.85 * len(scored)
+
+
+def test_several_tasks_grow_the_trees_of_one(spark):
+    # Few distinct values, so that both cut the features alike.
+    rows = corners(spark).withColumn("values", F.transform("values", lambda x: F.round(x)))
+    one, three = (BoostedTrees(Boosting(rounds=2, depth=3, bins=16), tasks=n).fit(rows.repartition(n + 1)) for n in (1, 3))
+    a, b = scores(one, rows), scores(three, rows)
+    assert len(a) == 400 and max(abs(a[i] - b[i]) for i in a) < 1e-9
+
+
+def test_order_of_rows_changes_nothing_and_other_widths_raise(spark):
+    rows, how = corners(spark, 100), Boosting(rounds=5, rows=0.8, columns=0.5)
+    model = BoostedTrees(how).fit(rows)
+    assert scores(model, rows) == scores(BoostedTrees(how).fit(rows.orderBy(F.desc("sample_id"))), rows)
+    with pytest.raises(Exception, match="the model has 4"):
+        scores(model, rows.withColumn("values", F.slice("values", 1, 3)))
+    with pytest.raises(ValueError, match="equally many"):
+        BoostedTrees(how).fit(rows.limit(0))
