@@ -585,10 +585,25 @@ def model_roundtrip(spark, data_dir, out_dir: str | None = None):
                                     out_dir or output_dir(spark, "model_roundtrip", data_dir))
 
 
+# Finished comparisons of this process: (application, input folder) -> written predictions.
+_COMPARED: dict[tuple[str, str], str] = {}
+
+
+def loso_predictions(spark, data_dir):
+    """The out-of-fold predictions that ``loso_model_comparison`` judges, computed once per prepared matrix."""
+    from cohortlens.plans import modeling
+    matrix, _ = _prepared(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _COMPARED:
+        _COMPARED[key] = sinks.write_report(modeling.compared_predictions(matrix),
+                                            output_dir(spark, "loso_predictions", data_dir), "predictions")
+    return spark.read.parquet(_COMPARED[key])
+
+
 def loso_model_comparison(spark, data_dir, out_dir: str | None = None):
     from cohortlens.plans import modeling
     matrix, names = _prepared(spark, data_dir)
-    return modeling.loso_model_comparison(matrix, names,
+    return modeling.loso_model_comparison(matrix, names, loso_predictions(spark, data_dir),
                                           out_dir or output_dir(spark, "loso_model_comparison", data_dir))
 
 

@@ -131,19 +131,22 @@ def _fold_scores(preds: DataFrame) -> DataFrame:
     return preds.withColumn("fold", F.col("held_out"))
 
 
-def loso_model_comparison(matrix: DataFrame, feature_names: list[str], out_dir: str,
-                          parallelism: int | None = models.DEFAULT_PARALLELISM) -> DataFrame:
-    """Logistic, searched forest and boosted presets under LOSO; fold
-    metrics, summary, best model and its refit on all rows."""
-    spark = matrix.sparkSession
-    families = [models.LOGISTIC, models.FOREST, *models.BOOSTED_PRESETS]
-
+def compared_predictions(matrix: DataFrame, families=(models.LOGISTIC, models.FOREST, *models.BOOSTED_PRESETS),
+                         parallelism: int | None = models.DEFAULT_PARALLELISM) -> DataFrame:
+    """Out-of-fold predictions of ``families``; the settings of forests are searched in every fold."""
     def fit_one(fam, train):
         if fam.kind == "forest":
             return models.tune_forest(train, fam)[0]
         return models.fit(fam, train)
 
-    preds = models.loso_predictions(matrix, loso_folds(matrix), families, fit_one, parallelism)
+    preds = models.loso_predictions(matrix, loso_folds(matrix), list(families), fit_one, parallelism)
+    return preds.select("model", "held_out", "study_id", "sample_id", "label", "score", "prediction")
+
+
+def loso_model_comparison(matrix: DataFrame, feature_names: list[str], preds: DataFrame, out_dir: str) -> DataFrame:
+    """Fold metrics of ``preds`` (see ``compared_predictions``), their summary, the best model and
+    its refit on all rows."""
+    spark = matrix.sparkSession
     fold_metrics = metrics.binary_metrics(_fold_scores(preds))
     path = write_report(fold_metrics, out_dir, "fold_metrics", "csv")
     fold_metrics = spark.read.schema(fold_metrics.schema).option("header", True).csv(path)

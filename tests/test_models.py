@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import metrics, models, splits
 from cohortlens.operators.transformers import ArrayStandardScaler
+from cohortlens.plans import modeling
 
 
 def planted_matrix(spark, n_per_study=30, studies=("S1", "S2", "S3"), width=5, seed=7):
@@ -105,6 +106,23 @@ def test_forest_importances_sum_to_one_and_reload_scores_equal(spark):
     assert before == after
 
 
+def test_comparison_judges_every_held_out_sample_and_saves_the_best_model(spark, tmp_path):
+    m = planted_matrix(spark)
+    boosted = models.Family("boosted_hist", "boosted", {"rounds": 3}, balanced=False)
+    preds = modeling.compared_predictions(m, [models.LOGISTIC, boosted]).persist()
+    rows = preds.collect()
+    assert len({(r["model"], r["sample_id"]) for r in rows}) == len(rows) == 2 * 90
+    assert all(r["held_out"] == r["study_id"] and 0 <= r["score"] <= 1 for r in rows)
+    report = modeling.loso_model_comparison(m, [f"f{i}" for i in range(5)], preds, str(tmp_path)).collect()
+    assert len(report) == 2 * 3
+    for r in report:
+        right = [p["label"] == p["prediction"] for p in rows if (p["model"], p["study_id"]) == (r["model"], r["study_id"])]
+        assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == len(right) == 30
+        assert r["accuracy"] == pytest.approx(sum(right) / 30)
+    model, names = models.load_model(str(tmp_path / "best" / "model"), spark)
+    assert len(names) == 5 and models.score(model, m).count() == 90
+
+
 def test_align_values_fills_absent_and_ignores_unseen(spark):
     df = spark.createDataFrame([("a", [1.0, 2.0, 3.0])], "sample_id string, values array<double>")
     out = models.align_values(df, ["x", "y", "z"], ["z", "new", "x"]).first()["values"]
