@@ -16,6 +16,8 @@ from cohortlens.session import materialize
 #: Pivots that describe a vector, those two vectors must share, vectors for each pivot, most
 #: pivots, and vectors on either side of one comparison.
 NEAR, SHARED, PER_PIVOT, MOST_PIVOTS, BLOCK = 8, 2, 64, 8192, 2000
+#: Pivots have a lower cosine than this to each other.
+APART = 0.7
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -38,7 +40,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
                                                     F.first("vector").alias("vector")))
     count = distinct.count()
     pivots = choose_pivots(distinct.select(F.col("node").alias("vec_id"), "vector"),
-                           min(MOST_PIVOTS, max(64, count // PER_PIVOT)))
+                           min(MOST_PIVOTS, max(64, count // PER_PIVOT)), APART)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -56,33 +58,36 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
              .select("*", "t.i", "t.j").drop("t"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("node")  # so that a component's first member is its smallest
         nodes, copies, near = group["node"].to_numpy(), group["copies"].to_numpy(), stack(group["near"])
         units, pivot = unit(stack(group["vector"])), group["pivot"].iloc[0]
         left, right = (np.flatnonzero((group["own"] == group[side].iloc[0]).to_numpy()) for side in "ij")
+        # Shared pivots before this one weigh so much that the pair is seen to belong to another list.
         shared = np.zeros((len(left), len(right)), np.uint8)
         for a in near[left].T:
+            weight = np.where(a < pivot, 2 * NEAR, 1).astype(np.uint8)[:, None]
             for b in near[right].T:
-                shared += a[:, None] == b[None, :]
-        enough = shared >= min(SHARED, near.shape[1])
-        x, y = np.nonzero(enough & (units[left] @ units[right].T >= cosine - 1e-9))
-        a, b = left[x], right[y]
-        linked = np.zeros(len(a), bool)
-        for at in range(0, len(a), 200_000):
-            part = slice(at, at + 200_000)
-            p, q = near[a[part]], near[b[part]]
-            both = np.where((p[:, :, None] == q[:, None, :]).any(axis=2), p, np.iinfo(np.int32).max)
-            linked[part] = ((both.min(axis=1) == pivot) & (a[part] != b[part])
-                            & (np.einsum("ij,ij->i", units[a[part]], units[b[part]]) >= cosine))
-        a, b = a[linked], b[linked]
-        links = np.bincount(a, copies[b], len(nodes))
-        if group["i"].iloc[0] != group["j"].iloc[0]:
-            links += np.bincount(b, copies[a], len(nodes))
-        order = np.argsort(nodes)  # so that a component's first member is its smallest
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        root = nodes[order[forest(len(nodes), place[a], place[b])[place]]]
+                shared += (a[:, None] == b[None, :]) * weight
+        cosines = units[left] @ units[right].T
+        linked = (shared >= min(SHARED, near.shape[1])) & (shared < 2 * NEAR) & (cosines >= cosine - 1e-9)
+        x, y = np.nonzero(linked & (cosines < cosine + 1e-9))
+        for at in range(0, len(x), 200_000):
+            p, q = x[at:at + 200_000], y[at:at + 200_000]
+            linked[p, q] = np.einsum("ij,ij->i", units[left[p]], units[right[q]]) >= cosine
+        links = np.zeros(len(nodes), np.int64)
+        if group["i"].iloc[0] == group["j"].iloc[0]:
+            np.fill_diagonal(linked, False)
+        else:
+            links[right] = copies[left] @ linked
+        links[left] += linked @ copies[right]
+        # One link of each vector joins most of a group; of the others, those between its parts are enough.
+        x = np.flatnonzero(linked.any(axis=1))
+        a, b = left[x], right[linked[x].argmax(axis=1)]
+        part = forest(len(nodes), a, b)
+        x, y = np.nonzero(linked & (part[left][:, None] != part[right][None, :]))
+        root = nodes[forest(len(nodes), np.concatenate([a, left[x]]), np.concatenate([b, right[y]]))]
         some = links > 0
-        return pd.DataFrame({"node": nodes[some], "links": links[some].astype("i8"), "root": root[some]})
+        return pd.DataFrame({"node": nodes[some], "links": links[some], "root": root[some]})
 
     found = materialize(tiles.groupBy("pivot", "i", "j").applyInPandas(compare, "node long, links long, root long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

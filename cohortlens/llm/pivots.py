@@ -21,10 +21,28 @@ def clean_vectors(vectors: DataFrame) -> DataFrame:
     return usable.where(F.size("vector") == (usual["n"] if usual else 0))
 
 
-def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """``count`` unit vectors (fewer in a smaller table), picked by a hash of vec_id."""
+def choose_pivots(vectors: DataFrame, count: int, apart: float | None = None) -> np.ndarray:
+    """``count`` unit vectors (fewer in a smaller table), picked by a hash of vec_id.
+
+    With ``apart``, those whose cosine to an earlier one is ``apart`` or more are then left out. A dense
+    group has one pivot that way. With many, its members would tell them apart by noise alone.
+    """
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count).select("vector").collect()
-    return unit(np.array([r["vector"] for r in rows], np.float64)) if rows else np.zeros((0, 1))
+    if not rows:
+        return np.zeros((0, 1))
+    found = unit(np.array([r["vector"] for r in rows], np.float64))
+    if apart is None:
+        return found
+    kept = found[:0]
+    for at in range(0, len(found), 512):
+        part = found[at:at + 512]
+        part = part[(part @ kept.T < apart).all(axis=1)]
+        far, stay = part @ part.T < apart, np.ones(len(part), bool)
+        for i in range(len(part)):
+            if stay[i]:
+                stay[i + 1:] &= far[i, i + 1:]
+        kept = np.vstack([kept, part[stay]])
+    return kept
 
 
 def stack(column: pd.Series) -> np.ndarray:
