@@ -81,15 +81,12 @@ def mean_ratio(token: Column, ratios: list[float]) -> Column:
     return F.aggregate(F.split(token, ""), start, step, lambda s: s.total) / F.greatest(F.length(token) - 1, F.lit(1))
 
 
-def labelled_strings(docs: DataFrame, rows: int = 20_000) -> DataFrame:
-    """Training strings from about ``rows`` documents, chosen by a hash of the text.
+def labelled_strings(docs: DataFrame) -> DataFrame:
+    """Training strings from all documents: (token string, random boolean).
 
     What the fixed patterns find counts as random, words of twelve letters or more that
-    hold no such match as ordinary. Too small a corpus is used whole.
+    hold no such match as ordinary. Credentials can be rare, so no document is left out.
     """
-    total = docs.count()
-    share = min(1.0, rows / max(total, 1))
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
     random = F.array_union(F.array_union(F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)),
                                          F.regexp_extract_all("text", F.lit(PATTERNS[1][1]), F.lit(0))),
                            F.regexp_extract_all("text", F.lit(PATTERNS[2][1]), F.lit(0)))
@@ -97,7 +94,7 @@ def labelled_strings(docs: DataFrame, rows: int = 20_000) -> DataFrame:
     both = F.concat(F.transform(F.filter(random, lambda t: F.length(t) >= 12),
                                 lambda t: F.struct(t.alias("token"), F.lit(True).alias("random"))),
                     F.transform(plain, lambda t: F.struct(t.alias("token"), F.lit(False).alias("random"))))
-    return chosen.select(F.explode(both).alias("s")).select("s.*")
+    return docs.select(F.explode(both).alias("s")).select("s.*")
 
 
 def scan_secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.5) -> DataFrame:
