@@ -29,8 +29,9 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     are replaced. Each row counts as a document of its own; rows equal in id
     and text get equal results. A null or empty text is one empty line.
 
-    Only hashes of lines travel: sorted by hash, document and position over
-    range partitions, so that a very common line spreads over several tasks.
+    Only hashes of lines travel: grouped by hash and document over range
+    partitions, so that a very common line spreads over several tasks. Its first
+    occurrence is the least of those that the tasks found.
     What returns to a document is a bitmap of its dropped lines.
     """
     extra = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
@@ -43,7 +44,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_length: int
         F.length(k) >= min_length, F.struct(F.xxhash64(k).alias("a"), F.hash(k).alias("b"), i.alias("at"))))
     lines = (rows.select("id", F.explode(hashes).alias("line")).where("line is not null")
              .select("line.a", "line.b", "id", "line.at"))
-    held = materialize(lines.repartitionByRange("a", "b", "id", "at")
+    held = materialize(lines.repartitionByRange("a", "b", "id")
                        .groupBy("a", "b", "id").agg(F.collect_list("at").alias("at"), F.count("at").alias("n")))
     # A repeated row adds its lines twice under one id; n tells how many rows there are.
     shared = (held.groupBy("a", "b")
