@@ -32,12 +32,14 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 
 def _scaled(values, means: list[float], sds: list[float]):
-    """(x - mean) / sd per position, 0 where sd is 0; positions beyond the
-    fitted width are dropped."""
-    m = F.array(*[F.lit(float(v)) for v in means]) if means else F.array().cast("array<double>")
-    s = F.array(*[F.lit(float(v)) for v in sds]) if sds else F.array().cast("array<double>")
-    trimmed = F.slice(values, 1, max(len(means), 1)) if means else F.array().cast("array<double>")
-    return F.transform(trimmed, lambda x, i: F.when(F.element_at(s, i + 1) == 0, F.lit(0.0))
+    """(x - mean) / sd per position, 0 where sd is 0. Rows of another width than
+    the fitted one are an error. A fit on no rows knows no features and gives empty arrays."""
+    if not means:
+        return F.array().cast("array<double>")
+    m, s = (F.array(*[F.lit(float(v)) for v in fitted]) for fitted in (means, sds))
+    wrong = F.raise_error(F.format_string(f"a row has %d features, the model has {len(means)}", F.size(values)))
+    checked = F.when(F.size(values) != len(means), wrong).otherwise(values)
+    return F.transform(checked, lambda x, i: F.when(F.element_at(s, i + 1) == 0, F.lit(0.0))
                        .otherwise((x - F.element_at(m, i + 1)) / F.element_at(s, i + 1)))
 
 
@@ -123,7 +125,9 @@ def _fourier_batches(in_col: str, out_col: str, w: np.ndarray, b: np.ndarray):
     def run(batches):
         for pdf in batches:
             if len(pdf):
-                x = np.vstack([np.asarray(v, dtype=float)[:d_in] for v in pdf[in_col]])
+                x = np.vstack([np.asarray(v, dtype=float) for v in pdf[in_col]])
+                if x.shape[1] != d_in:
+                    raise ValueError(f"rows have {x.shape[1]} features, the model has {d_in}")
                 z = np.cos(x @ w.T + b) * factor
                 pdf[out_col] = list(z)
             else:

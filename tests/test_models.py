@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import metrics, models, splits
-from cohortlens.operators.transformers import ArrayStandardScaler
+from cohortlens.operators.transformers import ArrayStandardScaler, RandomFourierFeatures
 from cohortlens.plans import modeling
 
 
@@ -80,6 +80,14 @@ def test_scaler_uses_population_sd_and_zero_for_constants(spark):
     assert all(v[1] == 0.0 for v in out)
 
 
+@pytest.mark.parametrize("stage", [ArrayStandardScaler("values", "out"), RandomFourierFeatures("values", "out")])
+def test_rows_of_another_width_are_an_error(spark, stage):
+    fitted = stage.fit(spark.createDataFrame([([1.0, 2.0],), ([3.0, 5.0],)], "values array<double>"))
+    for row in ([1.0, 2.0, 3.0], [1.0]):
+        with pytest.raises(Exception, match="the model has 2"):
+            fitted.transform(spark.createDataFrame([(row,)], "values array<double>")).collect()
+
+
 @pytest.mark.parametrize("family", [models.LOGISTIC, models.SVM], ids=lambda f: f.name)
 def test_planted_signal_is_found(spark, family):
     m = planted_matrix(spark)
