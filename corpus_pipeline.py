@@ -33,8 +33,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lines that ten documents or more share stay only where they come first; documents left empty go."""
-    cut = line_dedup.drop_shared_lines(docs, keep_first=True).where("n_dropped = 0 or text <> ''")
+    """Lines that ten documents or more share stay only where they come first; documents left blank go."""
+    cut = (line_dedup.drop_shared_lines(docs, keep_first=True)
+           .where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(line_dedup.BLANKS)) != "")))
     return cut.withColumns(_with_text(docs, F.col("text"))).select(*docs.columns)
 
 
