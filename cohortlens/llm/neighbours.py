@@ -43,9 +43,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, reach: fl
     the smaller vec_id, and rows with the query's own vec_id are no candidates. Vectors that ``clean_vectors``
     leaves out take no part. Extra columns are ignored.
 
-    Every vector is described by the order of its nearest pivots and posted in
-    their inverted lists. Walking the lists gives footrule distances; what
-    lies within ``reach`` is ranked anew by its inner product. A query for which this finds
+    Every vector is described by the order of its nearest pivots. All queries are compared
+    with all items, block by block, and those whose footrule distance lies within
+    ``reach`` are ranked by their inner product. A query for which this finds
     fewer than ``k`` rows is compared with all of them instead.
     """
     clean = clean_vectors(vectors)
