@@ -10,10 +10,11 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm import bpe, embedding_dedup, neighbours, ngram_join, packing, quality, secret_scan, substring_dedup, url_filter
+from cohortlens.llm import (bpe, embedding_dedup, filter_audit, mixing, neighbours, ngram_join, packing, quality, secret_scan,
+                            substring_dedup, url_filter)
 from cohortlens.llm.line_dedup import drop_shared_lines
 
 URL_RULES = """
@@ -107,3 +108,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     chain = quality.train_quality(docs, _table(spark, data_dir, "labels", "doc_id", "quality").where(~held_out))
     return docs.withColumn("score", quality.quality_score("text", chain)).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs the sources 5, 2, 1, 5, 2, 1 and so on.
+
+    Where only a part of a source's documents is repeated, longer ones are likelier to be.
+    """
+    docs = _table(spark, data_dir, "documents", "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    weights = docs.select("source").distinct().select("source", F.get(F.array(F.lit(5), F.lit(2), F.lit(1)), place % 3).alias("weight"))
+    return mixing.mix_sources(docs, weights, preference="sqrt(size)").select("doc_id", "size", "source_size", "target", "taken")
+
+
+def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What filters on length, repetition, capitals, symbols and copies remove from each source, in every order."""
+    docs, text = _table(spark, data_dir, "documents", "doc_id", "text", "source"), F.col("text")
+    counted = filter_audit.with_copies(docs, filter_audit.fails_filters(text), text, F.col("source"),
+                                       _table(spark, data_dir, "labels", "doc_id", "quality", "toxic"))
+    return filter_audit.audit_filters(counted, "ABCDE")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 
@@ -107,3 +108,53 @@ def links_by_cosine(rows, least=0.95):
     links = [(a, b) for k, (a, v) in enumerate(good) for b, w in good[k + 1:] if v @ w / np.sqrt(v @ v) / np.sqrt(w @ w) >= least]
     degree, root = Counter(x for pair in links for x in pair), smallest_reachable([i for i, _ in rows], links)
     return [(i, degree[i], root[i], root[i] == i) for i, _ in rows]
+
+
+def hard_negatives(rows, is_anchor, least=30, most=90):
+    """From rows (vec_id, vector, label)."""
+    good = [(i, label, np.floor(256 * np.array(v, float)).astype(int)) for i, v, label in rows
+            if v is not None and label is not None and None not in v and np.isfinite(v).all()]
+    out = []
+    for anchor, own, vector in good:
+        if is_anchor(anchor):
+            ranked = sorted((-int(vector @ v), i, label) for i, label, v in good if i != anchor)
+            for p, positive, _ in [r for r in ranked if r[2] == own][:5]:
+                fitting = [(n, i) for n, i, label in ranked if label != own and least * p >= 100 * n >= most * p]
+                out += [(anchor, positive, rank, i, -p, -n) for rank, (n, i) in enumerate(fitting[:10], 1)]
+    return sorted(out)
+
+
+def source_targets(sizes: dict, weights: dict, share=1.5, most=2) -> dict:
+    """Deal by weight, stop sources at their caps and deal the excess again until none is above."""
+    targets, free = {}, set(sizes)
+    while free:
+        left, weight = share * sum(sizes.values()) - sum(targets.values()), sum(weights[s] for s in free)
+        dealt = {s: left * weights[s] / weight for s in free}
+        above = {s for s in free if dealt[s] > most * sizes[s]}
+        targets |= {s: most * sizes[s] for s in above} if above else dealt
+        free = free - above if above else set()
+    return targets
+
+
+def audit(docs, labels: dict):
+    """Apply the five filters to rows (doc_id, text, source) in all 120 orders; ``labels`` holds (quality, toxic)."""
+    first, parts, out = {}, defaultdict(list), []
+    for doc_id, text, _ in docs:
+        first[text or ""] = min(first.get(text or "", doc_id), doc_id)
+    for doc_id, text, source in docs:
+        text = text or ""
+        words = WORD.findall(text)
+        fails = {"A": len(words) < 50, "B": 100 * len(set(words)) < 65 * len(words),
+                 "C": 100 * len(re.findall("[A-Z]", text)) > 5 * len(text), "D": bool(re.search("[#$%&*|]", text)), "E": first[text] < doc_id}
+        parts[source or ""].append(({f for f, failed in fails.items() if failed}, *labels.get(doc_id, (0, 0))))
+    for part, held in parts.items():
+        rows, removed = [], Counter()
+        for order in permutations("ABCDE"):
+            left = held
+            for step, f in enumerate(order, 1):
+                gone, left = [d for d in left if f in d[0]], [d for d in left if f not in d[0]]
+                removed[f] += len(gone)
+                rows.append((f, "".join(order), step, len(left), len(gone), sum(f in d[0] for d in held) - len(gone),
+                             sum(d[0] == {f} for d in held), sum(d[1] == 1 for d in gone), sum(d[2] == 1 for d in gone)))
+        out += [(part, *row, removed[f]) for f, *row in rows]
+    return sorted(out)
