@@ -1,10 +1,10 @@
 """Size-checked broadcasts and bounded collects.
 
-A side is broadcast only after a check that it is small: a bounded row count
-(``limit(n + 1).count()``, which stops early) on inputs that are cached or
-cheap to recompute, such as per-file or per-feature tables. Beyond the bound
-the plain DataFrame is returned and adaptive execution chooses the join from
-the measured size of the shuffled side.
+A side is broadcast only after a check that it is small, in rows and in bytes
+(``limit(n + 1)``, which stops early), on inputs that are stored or cheap to
+recompute, such as per-file or per-feature tables. Beyond the bounds the plain
+DataFrame is returned and adaptive execution chooses the join from the
+measured size of the shuffled side.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast on the strength of the check.
+# Most rows and bytes (of the rows written as text) broadcast on the strength of the check.
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 128 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for ``df`` when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast hint for ``df`` when it has at most ``max_rows`` rows of ``max_bytes`` in all."""
+    width = F.octet_length(F.struct(*[F.col(f"`{c}`") for c in df.columns]).cast("string"))
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(width.cast("long")).alias("bytes")).first()
+    return F.broadcast(df) if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes else df
 
 
 def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
