@@ -137,18 +137,14 @@ def harmonize_synonyms(spark, data_dir):
 
 
 def _labelled_sample_major(spark, data_dir, profile: str) -> DataFrame:
-    """Cells of sample-major lines kept by the profile's label rule, over all files."""
+    """Cells as ``read_sample_major`` gives them, of the lines that the profile's label rule keeps."""
     from cohortlens.functions import labels as rules
     t = Tables(spark, data_dir)
     lines = exports.prepared_lines(t.export_lines)
     formats = exports.file_formats(lines)
-    roles = exports.column_roles(formats).filter(F.col("diagnosis_pos").isNotNull())
-    if profile == "expanded":
-        roles = roles.filter(F.col("id_pos").isNotNull())
-        rule = rules.label_substring
-    else:
-        rule = rules.label_keyword
-    rows = exports.sample_major_lines(lines, formats, roles, profile)
+    roles = exports.column_roles(formats).filter(F.col("id_pos").isNotNull() & F.col("diagnosis_pos").isNotNull())
+    rule = {"expanded": rules.label_substring, "merged": rules.label_keyword}[profile]
+    rows = exports.sample_major_lines(lines, roles, "expanded")
     rows = rows.withColumn("label", rule(F.col("diagnosis"))).filter(F.col("label").isNotNull())
     return exports.explode_cells(rows, ["file_id", "row_no"])
 
@@ -178,7 +174,7 @@ def label_keyword(spark, data_dir):
     lines = exports.prepared_lines(t.export_lines)
     formats = exports.file_formats(lines)
     roles = exports.column_roles(formats).filter(F.col("diagnosis_pos").isNotNull())
-    rows = exports.sample_major_lines(lines, formats, roles, "merged")
+    rows = exports.sample_major_lines(lines, roles, "merged")
     return labels.label_keyword(rows)
 
 
@@ -250,8 +246,7 @@ def union_zero_fill(spark, data_dir):
 def pivot_matrix(spark, data_dir, out_dir: str | None = None):
     p = _expanded(spark, data_dir)
     out = out_dir or output_dir(spark, "pivot_matrix", data_dir)
-    combine.feature_index_frame(spark, p.feature_names).coalesce(1).write.mode("overwrite").parquet(
-        f"{out}/feature_index")
+    sinks.write_table(p.feature_index, f"{out}/feature_index")
     return p.matrix
 
 

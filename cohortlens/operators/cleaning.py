@@ -11,9 +11,10 @@ is never sorted as a whole and the per-feature statistics stay small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.session import materialize
 from cohortlens.sizing import broadcast_if_small
 
 
@@ -41,52 +42,48 @@ def filter_missing_features(profile: DataFrame, threshold: float, scope: list[st
 
 
 def dense_grid(samples: DataFrame, kept: DataFrame, scope: list[str], keys: list[str]) -> DataFrame:
-    """Every sample of a scope paired with every kept feature of that scope.
+    """Every sample of a scope paired with every kept feature of that scope, and the columns of ``kept``.
 
-    Each scope's kept features become one array, broadcast after a size
-    check, and each sample row explodes it: the grid is built without a
-    shuffle of the sample side.
+    The kept features are broadcast one row each after a size check, so that
+    samples are not shuffled. A larger table is joined by scope.
     """
-    lists = kept.groupBy(*scope).agg(F.collect_set("feature").alias("__features"))
-    lists = broadcast_if_small(lists)
-    base = samples.select(*keys).distinct()
-    joined = base.join(lists, scope)
-    return joined.select(*keys, F.explode("__features").alias("feature"))
+    return samples.select(*keys).distinct().join(broadcast_if_small(kept), scope)
 
 
-# Largest group whose values one task may hold for an exact median.
-MEDIAN_VALUES_IN_TASK = 2_000_000
+# Rank error of the quantile sketches that bracket a median, as one part in so many.
+SKETCH_ACCURACY = 10_000
 
 
-def exact_medians(values: DataFrame, group: list[str], max_in_task: int = MEDIAN_VALUES_IN_TASK) -> DataFrame:
+def exact_medians(values: DataFrame, group: list[str], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of
     the two middle values for an even count. Columns: group..., __median.
 
-    When every group is small (at most ``max_in_task`` values, one number
-    checked on the driver) Spark's ``median`` aggregate is used; it holds a
-    group's distinct values in one task. Otherwise the values are sorted
-    globally: the range-partitioned sort spreads even one huge group over
-    many tasks, a value's rank in its group is its position in its sorted
-    partition plus the group's rows in earlier partitions (a small table of
-    per-partition counts), and the one or two middle ranks are kept.
+    A quantile sketch of each group gives two values with the median between
+    them and all but a few in ``accuracy`` of the others outside. Then the
+    values below are counted, and those between by distinct value, until the
+    counts reach the middle. No task holds more of a group than that narrow range.
     """
     v = values.select(*group, F.col("value").cast("double").alias("__v")).filter(F.col("__v").isNotNull())
-    largest = v.groupBy(*group).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0] or 0
-    if largest <= max_in_task:
-        return v.groupBy(*group).agg(F.median("__v").alias("__median"))
-    ordered = v.orderBy(*group, "__v").withColumn("__part", F.spark_partition_id())
-    within = Window.partitionBy("__part", *group).orderBy("__v")
-    ranked = ordered.withColumn("__pos", F.row_number().over(within))
-    counts = ranked.groupBy("__part", *group).agg(F.count(F.lit(1)).alias("__c"))
-    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    total = Window.partitionBy(*group)
-    offsets = counts.select("__part", *group, F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"),
-                            F.sum("__c").over(total).alias("__n"))
-    rank = F.col("__off") + F.col("__pos")
-    lo = F.floor((F.col("__n") + 1) / 2)
-    hi = F.floor(F.col("__n") / 2) + 1
-    middle = ranked.join(offsets, ["__part", *group]).filter((rank == lo) | (rank == hi))
-    return middle.groupBy(*group).agg(F.avg("__v").alias("__median"))
+    margin = 3.0 / accuracy
+    ends = F.percentile_approx("__v", [0.5 - margin, 0.5 + margin], accuracy)
+    ranges = v.groupBy(*group).agg(ends.alias("__ends"), F.count("__v").alias("__n")).select(
+        *group, "__n", F.col("__ends")[0].alias("__from"), F.col("__ends")[1].alias("__to"))
+    # Values below the range count together, as null.
+    near = v.join(ranges, group).filter(F.col("__v") <= F.col("__to")).select(
+        *group, "__n", F.when(F.col("__v") >= F.col("__from"), F.col("__v")).alias("__v"))
+    tally = near.groupBy(*group, "__n", "__v").agg(F.count(F.lit(1)).alias("__c"))
+    sorted_ = tally.groupBy(*group, "__n").agg(F.array_sort(F.collect_list(F.when(
+        F.col("__v").isNotNull(), F.struct("__v", "__c")))).alias("__held"),
+        F.coalesce(F.sum(F.when(F.col("__v").isNull(), F.col("__c"))), F.lit(0)).alias("__below"))
+
+    def at(rank):
+        """The value at a 1-based rank: the first one up to which enough are counted."""
+        start = F.struct(F.col("__below").alias("seen"), F.lit(None).cast("double").alias("value"))
+        return F.aggregate("__held", start, lambda a, h: F.struct(
+            (a.seen + h["__c"]).alias("seen"),
+            F.when(a.value.isNull() & (a.seen + h["__c"] >= rank), h["__v"]).otherwise(a.value).alias("value")), lambda a: a.value)
+    middle = (at(F.floor((F.col("__n") + 1) / 2)) + at(F.floor(F.col("__n") / 2) + 1)) / 2
+    return sorted_.select(*group, middle.alias("__median"))
 
 
 def impute_median(measurements: DataFrame, samples: DataFrame, kept: DataFrame,
@@ -97,17 +94,23 @@ def impute_median(measurements: DataFrame, samples: DataFrame, kept: DataFrame,
     feature), the mean of the two middle ones for an even count. Columns:
     keys..., feature, value, imputed.
     """
-    kept_keys = kept.select(*scope, "feature")
-    observed = measurements.join(kept_keys, scope + ["feature"], "left_semi").filter(
-        F.col("value").isNotNull())
-    medians = exact_medians(observed, scope + ["feature"])
-    grid = dense_grid(samples, kept_keys, scope, keys)
-    values = observed.select(*keys, "feature", "value")
-    filled = grid.join(values, keys + ["feature"], "left").join(medians, scope + ["feature"], "left")
-    return filled.select(
-        *keys, "feature",
-        F.coalesce(F.col("value"), F.col("__median")).alias("value"),
-        F.col("value").isNull().alias("imputed"))
+    return fill_gaps(measurements, samples, feature_medians(measurements, kept, scope), scope, keys)
+
+
+def feature_medians(measurements: DataFrame, kept: DataFrame, scope: list[str]) -> DataFrame:
+    """Each kept feature with the median of its observed values. Columns: scope..., feature, median."""
+    kept = kept.select(*scope, "feature")
+    observed = measurements.join(broadcast_if_small(kept), scope + ["feature"], "left_semi")
+    medians = exact_medians(observed, scope + ["feature"]).withColumnRenamed("__median", "median")
+    return materialize(kept.join(medians, scope + ["feature"], "left"))
+
+
+def fill_gaps(measurements: DataFrame, samples: DataFrame, medians: DataFrame, scope: list[str],
+              keys: list[str]) -> DataFrame:
+    """The value of every sample for every feature of ``medians``, or else its median."""
+    values = measurements.filter(F.col("value").isNotNull()).select(*keys, "feature", "value")
+    filled = dense_grid(samples, medians, scope, keys).join(values, keys + ["feature"], "left")
+    return filled.select(*keys, "feature", F.coalesce("value", "median").alias("value"), F.col("value").isNull().alias("imputed"))
 
 
 def log_transform(imputed: DataFrame, clip: bool, scope: list[str], keys: list[str]):
@@ -136,21 +139,28 @@ def zscore(logged: DataFrame, scope: list[str], keys: list[str]) -> DataFrame:
     return joined.select(*keys, "feature", z.alias("value"))
 
 
-def log_zscore(imputed: DataFrame, clip: bool, scope: list[str], keys: list[str]) -> DataFrame:
-    """``zscore(log_transform(imputed))`` with one aggregation and one join.
+def log_statistics(imputed: DataFrame, clip: bool, scope: list[str]) -> DataFrame:
+    """Mean and population sd of ln(1 + x) per (scope, feature), from one grouped pass.
 
-    The log-domain check (a value <= -1 drops the feature when not
-    clipping) and the mean and population sd of the logged values come out
-    of the same grouped pass, so the imputed grid is shuffled once for its
-    statistics instead of twice.
+    Without ``clip``, features with a value <= -1 are outside the log's domain
+    and left out. Columns: scope..., feature, mean, sd.
     """
     x = F.greatest(F.col("value"), F.lit(0.0)) if clip else F.col("value")
     stats = imputed.groupBy(*scope, "feature").agg(
-        F.min(x).alias("__lo"), F.avg(F.log1p(x)).alias("__mean"), F.stddev_pop(F.log1p(x)).alias("__sd"))
-    usable = stats.filter(F.col("__lo") > -1.0).drop("__lo")
-    joined = imputed.join(usable, scope + ["feature"])
-    z = F.when(F.col("__sd") == 0, F.lit(0.0)).otherwise((F.log1p(x) - F.col("__mean")) / F.col("__sd"))
-    return joined.select(*keys, "feature", z.alias("value"))
+        F.min(x).alias("__lo"), F.avg(F.log1p(x)).alias("mean"), F.stddev_pop(F.log1p(x)).alias("sd"))
+    return stats.filter(F.col("__lo") > -1.0).drop("__lo")
+
+
+def standardised(value, clip: bool = False):
+    """The z-score of ln(1 + value) by the columns mean and sd; a constant feature gives 0."""
+    x = F.greatest(value, F.lit(0.0)) if clip else value
+    return F.when(F.col("sd") == 0, F.lit(0.0)).otherwise((F.log1p(x) - F.col("mean")) / F.col("sd"))
+
+
+def log_zscore(imputed: DataFrame, clip: bool, scope: list[str], keys: list[str]) -> DataFrame:
+    """``zscore(log_transform(imputed))`` with one aggregation and one join."""
+    joined = imputed.join(log_statistics(imputed, clip, scope), scope + ["feature"])
+    return joined.select(*keys, "feature", standardised(F.col("value"), clip).alias("value"))
 
 
 def drop_empty_samples(measurements: DataFrame, kept: DataFrame, scope: list[str],

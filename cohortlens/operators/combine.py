@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.sizing import bounded_collect
-
-# Pathway scores enter the matrix as features with these names.
-PATHWAY_COLUMNS = {"TRP": "TRP_pathway_score", "SCFA": "SCFA_pathway_score"}
-# Bound on matrix width; the feature order is kept on the driver and stored.
-MAX_MATRIX_COLUMNS = 1_000_000
+from cohortlens.operators.ordering import number_sorted
+from cohortlens.session import materialize
+from cohortlens.sizing import broadcast_if_small
 
 
 def matrix_columns(z: DataFrame, scores: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -27,30 +24,21 @@ def matrix_columns(z: DataFrame, scores: DataFrame, indicators: DataFrame) -> Da
                                            "value")))
 
 
-def feature_index(columns: DataFrame) -> list[str]:
-    """Distinct column names in code-point order (bounded collect)."""
-    rows = bounded_collect(columns.select("column").distinct(), MAX_MATRIX_COLUMNS, "feature index")
-    return sorted((r["column"] for r in rows), key=lambda s: s.encode("utf-8"))
-
-
-def feature_index_frame(spark: SparkSession, names: list[str]) -> DataFrame:
-    """The feature order as a table: feature, idx."""
-    return spark.createDataFrame([(n, i) for i, n in enumerate(names)], "feature string, idx int")
+def feature_index(columns: DataFrame) -> DataFrame:
+    """The order of the matrix columns: distinct names by code point. Columns: feature, idx (from 0)."""
+    return materialize(number_sorted(columns.select(F.col("column").alias("feature")).distinct(), "feature"))
 
 
-def pivot_matrix(columns: DataFrame, labels: DataFrame, names: list[str]) -> DataFrame:
-    """One dense vector per sample in ``names`` order; absent columns are 0.
+def pivot_matrix(columns: DataFrame, labels: DataFrame, index: DataFrame) -> DataFrame:
+    """One dense vector per sample in the order of ``index``; absent columns are 0.
 
     The sample's present columns are gathered in the stored order and the gaps
     between them filled with zeros, so no wide pivot (and no grid of samples
     by all columns) is ever materialised.
     Columns: study_id, sample_id, label, values.
     """
-    spark = columns.sparkSession
-    # The order was collected under a bound on its length, so its size is known.
-    index = F.broadcast(feature_index_frame(spark, names))
-    n = len(names)
-    indexed = columns.join(index, columns["column"] == index["feature"])
+    n = index.count()
+    indexed = columns.join(broadcast_if_small(index), columns["column"] == index["feature"])
     per_sample = indexed.groupBy("study_id", "sample_id").agg(
         F.array_sort(F.collect_list(F.struct("idx", "value"))).alias("__e"))
     # Zeros up to each present column, then its value; the work is linear in the width.
@@ -64,12 +52,10 @@ def pivot_matrix(columns: DataFrame, labels: DataFrame, names: list[str]) -> Dat
                       vec.alias("values"))
 
 
-def union_zero_fill(matrix: DataFrame, names: list[str]) -> DataFrame:
+def union_zero_fill(matrix: DataFrame, index: DataFrame) -> DataFrame:
     """The dense matrix in long form: one row per sample and column."""
-    name_arr = F.array(*[F.lit(x) for x in names]) if names else F.array().cast("array<string>")
-    exploded = matrix.select("study_id", "sample_id", F.posexplode("values").alias("pos", "value"))
-    return exploded.select("study_id", "sample_id",
-                           F.element_at(name_arr, F.col("pos") + 1).alias("column"), "value")
+    exploded = matrix.select("study_id", "sample_id", F.posexplode("values").alias("idx", "value"))
+    return exploded.join(broadcast_if_small(index), "idx").select("study_id", "sample_id", F.col("feature").alias("column"), "value")
 
 
 def dataset_summary(matrix: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.session import materialize
+
 # Line numbers per block when numbering lines of a file.
 LINE_BLOCK = 1 << 20
 # Bits of a 64-bit hash dropped to form its block (2^24 blocks over the range).
@@ -43,3 +45,19 @@ def block_row_numbers(df: DataFrame, group: list[str], order: list[Column], bloc
     return (blocked.join(offsets, [*group, "__block"])
             .withColumn(name, F.row_number().over(within) + F.col("__offset"))
             .drop("__block", "__offset"))
+
+
+def number_sorted(df: DataFrame, by: str, name: str = "idx") -> DataFrame:
+    """``df`` with ``name`` = 0-based position in the order of ``by``, which must be unique.
+
+    The rows are sorted by range over all tasks and stored. A position is the
+    row's place in its partition plus the rows of the partitions before it.
+    """
+    # The id of a row holds its partition above 33 bits for its place.
+    placed = materialize(df.orderBy(by).withColumn("__id", F.monotonically_increasing_id())).withColumn(
+        "__part", F.shiftright("__id", 33))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+               .select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")))
+    place = F.col("__id") - F.shiftleft("__part", 33) + F.col("__offset")
+    return placed.join(F.broadcast(offsets), "__part").withColumn(name, place.cast("int")).drop("__id", "__part", "__offset")

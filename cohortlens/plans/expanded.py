@@ -24,7 +24,7 @@ from cohortlens.functions.text import file_name, strip_ws
 from cohortlens.operators import cleaning, combine
 from cohortlens.operators.features import detect_numeric_features, harmonize, pathway_members
 from cohortlens.session import materialize
-from cohortlens.sizing import bounded_collect, broadcast_if_small
+from cohortlens.sizing import broadcast_if_small
 from cohortlens.sources import exports
 from cohortlens.sources.files import select_source_files
 from cohortlens.sources.registry import select_cohorts
@@ -36,8 +36,6 @@ MISSING_THRESHOLD = 0.5
 MIN_PATHWAY_MEMBERS = 2
 SCOPE = ["study_id"]
 KEYS = ["study_id", "sample_id"]
-# Bound on the number of studies kept on the driver (indicator levels).
-MAX_STUDIES = 100_000
 
 
 class ExpandedPrep:
@@ -71,19 +69,22 @@ class ExpandedPrep:
 
     @cached_property
     def formats(self) -> DataFrame:
-        return exports.file_formats(self.lines).cache()
+        return exports.file_formats(self.lines)
 
     @cached_property
     def roles(self) -> DataFrame:
-        return exports.column_roles(self.formats).filter(F.col("profile") == PROFILE).cache()
+        return exports.column_roles(self.formats).filter(F.col("profile") == PROFILE)
 
     @cached_property
-    def labelled_lines(self) -> DataFrame:
-        """Data lines with both roles whose diagnosis is a case or a control."""
+    def sample_lines(self) -> DataFrame:
+        """Data lines with both roles; label is NULL where the diagnosis is neither a case nor a control."""
         roles = self.roles.filter(F.col("id_pos").isNotNull() & F.col("diagnosis_pos").isNotNull())
-        rows = exports.sample_major_lines(self.lines, self.formats, roles, PROFILE)
-        return rows.withColumn("label", label_substring(F.col("diagnosis"))).filter(
-            F.col("label").isNotNull())
+        rows = exports.sample_major_lines(self.lines, roles, PROFILE)
+        return rows.withColumn("label", label_substring(F.col("diagnosis")))
+
+    @property
+    def labelled_lines(self) -> DataFrame:
+        return self.sample_lines.filter(F.col("label").isNotNull())
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -105,15 +106,19 @@ class ExpandedPrep:
         non-NULL values (repeated lines and names harmonising alike merge);
         the label comes from the sample's first line.
         """
-        numeric = self.numeric.filter("numeric").select("file_id", "feature")
-        cells = self.cells.join(broadcast_if_small(numeric), ["file_id", "feature"], "left_semi")
-        cells = harmonize(cells, "feature", self.t.feature_aliases, "canonical")
-        values = cells.groupBy("study_id", "sample_id", F.col("canonical").alias("feature")).agg(
-            F.avg(parse_decimal(F.col("raw"))).alias("value"))
+        values = self._values(self.cells)
         labels = self.labelled_lines.groupBy("study_id", "sample_id").agg(
             F.min_by("label", "row_no").alias("label"))
         return materialize(values.join(labels, KEYS).select(*KEYS, "feature", "value", "label"))
 
+    def _values(self, cells: DataFrame) -> DataFrame:
+        """Mean value per study, sample and harmonised feature of the numeric columns."""
+        numeric = self.numeric.filter("numeric").select("file_id", "feature")
+        cells = cells.join(broadcast_if_small(numeric), ["file_id", "feature"], "left_semi")
+        cells = harmonize(cells, "feature", self.t.feature_aliases, "canonical")
+        return cells.groupBy(*KEYS, F.col("canonical").alias("feature")).agg(
+            F.avg(parse_decimal(F.col("raw"))).alias("value"))
+
     @cached_property
     def samples(self) -> DataFrame:
         return self.long_measurements.select(*KEYS, "label").distinct().cache()
@@ -144,10 +149,23 @@ class ExpandedPrep:
     def kept_features(self) -> DataFrame:
         return cleaning.filter_missing_features(self.missingness, self.threshold, SCOPE).cache()
 
+    @cached_property
+    def medians(self) -> DataFrame:
+        return cleaning.feature_medians(self.long_measurements, self.kept_features, SCOPE)
+
     @cached_property
     def imputed(self) -> DataFrame:
-        return cleaning.impute_median(self.long_measurements, self.samples, self.kept_features,
-                                      SCOPE, KEYS)
+        return cleaning.fill_gaps(self.long_measurements, self.samples, self.medians, SCOPE, KEYS)
+
+    @cached_property
+    def fitted(self) -> DataFrame:
+        """What the labelled samples of a study say about its features: median, mean and sd.
+
+        Enough to prepare further samples of the study alike. Columns:
+        study_id, feature, median, mean and sd (of the logged values).
+        """
+        stats = cleaning.log_statistics(self.imputed, False, SCOPE)
+        return materialize(self.medians.join(stats, [*SCOPE, "feature"]))
 
     @cached_property
     def _logged(self):
@@ -164,7 +182,16 @@ class ExpandedPrep:
 
     @cached_property
     def z(self) -> DataFrame:
-        return materialize(cleaning.log_zscore(self.imputed, False, SCOPE, KEYS))
+        return materialize(self.standardise(self.long_measurements, self.samples))
+
+    def standardise(self, measurements: DataFrame, samples: DataFrame) -> DataFrame:
+        """Z-scores of samples by the fitted preparation of their study.
+
+        Missing values, and those outside the log's domain, become the study's median.
+        """
+        values = measurements.filter("value > -1").select(*KEYS, "feature", "value")
+        grid = cleaning.dense_grid(samples, self.fitted, SCOPE, KEYS).join(values, [*KEYS, "feature"], "left")
+        return grid.select(*KEYS, "feature", cleaning.standardised(F.coalesce("value", "median")).alias("value"))
 
     @cached_property
     def pathway_scores(self) -> DataFrame:
@@ -173,8 +200,7 @@ class ExpandedPrep:
 
     @cached_property
     def studies(self) -> list[str]:
-        rows = bounded_collect(self.z.select("study_id").distinct(), MAX_STUDIES, "studies")
-        return sorted(r["study_id"] for r in rows)
+        return sorted(r["study_id"] for r in self.z.select("study_id").distinct().collect())
 
     @cached_property
     def indicators(self) -> DataFrame:
@@ -187,18 +213,36 @@ class ExpandedPrep:
         return combine.matrix_columns(self.z, self.pathway_scores, own)
 
     @cached_property
-    def feature_names(self) -> list[str]:
-        names = set(combine.feature_index(self.columns))
-        names.update("study_" + s for s in self.studies)
-        return sorted(names)
+    def feature_index(self) -> DataFrame:
+        """The stored order of the matrix columns."""
+        return combine.feature_index(self.columns)
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return combine.pivot_matrix(self.columns, self.samples, self.feature_names).cache()
+        return combine.pivot_matrix(self.columns, self.samples, self.feature_index).cache()
 
     @cached_property
     def union_zero_fill(self) -> DataFrame:
-        return combine.union_zero_fill(self.matrix, self.feature_names)
+        return combine.union_zero_fill(self.matrix, self.feature_index)
+
+    # -- samples without a diagnosis to learn from ------------------------------
+    @cached_property
+    def undiagnosed(self) -> DataFrame:
+        """Samples of the prepared studies none of whose lines has a label, in the matrix's feature order.
+
+        They are prepared with their study's fitted statistics, which they don't
+        change. Columns: study_id, sample_id, diagnosis (of the first line, trimmed), values.
+        """
+        lines = self.sample_lines.join(broadcast_if_small(self.fitted.select("study_id").distinct()), "study_id", "left_semi")
+        first = F.min_by(strip_ws(F.col("diagnosis")), "row_no").alias("diagnosis")
+        samples = materialize(lines.groupBy(*KEYS).agg(first, F.count("label").alias("n")).filter("n = 0").drop("n"))
+        cells = exports.explode_cells(lines.filter(F.col("label").isNull()), ["study_id", "file_id", "row_no", "sample_id"])
+        z = materialize(self.standardise(self._values(cells), samples))
+        scores = cleaning.pathway_scores(z, pathway_members(self.t.feature_aliases), self.min_members, SCOPE, KEYS)
+        own = cleaning.study_indicators(samples, self.studies).filter(F.col("value") == 1.0)
+        unlabelled = samples.withColumn("label", F.lit(None).cast("int"))
+        matrix = combine.pivot_matrix(combine.matrix_columns(z, scores, own), unlabelled, self.feature_index)
+        return matrix.join(samples, KEYS).select(*KEYS, "diagnosis", "values")
 
     # -- rejects ---------------------------------------------------------------
     @cached_property
@@ -243,5 +287,5 @@ class ExpandedPrep:
 
     def write(self, out_dir: str) -> DataFrame:
         """Write matrix, feature order, rejects and summary; return the matrix."""
-        return write_prepared(self.matrix, self.feature_names, self.rejects,
+        return write_prepared(self.matrix, self.feature_index, self.left_out,
                               combine.dataset_summary(self.matrix), out_dir)

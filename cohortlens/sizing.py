@@ -1,4 +1,4 @@
-"""Size-checked broadcasts and bounded collects.
+"""Size-checked broadcasts.
 
 A side is broadcast only after a check that it is small, in rows and in bytes
 (``limit(n + 1)``, which stops early), on inputs that are stored or cheap to
@@ -22,11 +22,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes:
     width = F.octet_length(F.struct(*[F.col(f"`{c}`") for c in df.columns]).cast("string"))
     size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(width.cast("long")).alias("bytes")).first()
     return F.broadcast(df) if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes else df
-
-
-def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small result, failing loudly when it is larger than expected."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what}: more than {max_rows} rows; refusing to collect")
-    return rows

@@ -1,10 +1,10 @@
 """Readers for exported assay tables stored as text lines.
 
 Each raw text file arrives as one row per line (``file_id, line_no, line``).
-The readers work on all files at once: per-file facts (delimiter, header,
-column roles) are small aggregates, and cells come from exploding each data
-line against its file's header, so the line table is scanned and shuffled
-once rather than split into per-file jobs.
+The readers work on all files at once. A first pass gathers the facts of each
+file (delimiter, header, column roles) in a small stored table. That table is
+broadcast, after a check of its size, to a second pass, in which lines stream
+into cells without a shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import count_char, is_blank, split_fields, strip_ws, unwrap
+from cohortlens.session import materialize
+from cohortlens.sizing import broadcast_if_small
 
 # Column-role candidates of the expanded profile, in priority order.
 EXPANDED_ID_CANDIDATES = ("Sample", "Sample_ID", "SampleID", "Subject_ID", "SubjectID", "ID")
@@ -59,7 +61,7 @@ def unwrap_exports(export_lines: DataFrame) -> DataFrame:
 
 
 def file_formats(lines: DataFrame) -> DataFrame:
-    """Per file with a non-blank line: delimiter, header and layout.
+    """Per file with a non-blank line: delimiter, header and layout; stored.
 
     Columns: file_id, study_id, delimiter, header_line_no, header (trimmed
     fields), layout, n_columns. The delimiter is a tab when tabs are at least
@@ -82,11 +84,11 @@ def file_formats(lines: DataFrame) -> DataFrame:
         F.transform(split_fields(F.col("hdr.text"), F.col("delimiter")), lambda f: strip_ws(f)).alias("header"))
     has_names = F.array_contains("header", FEATURE_MAJOR_NAME_COLUMNS[0]) & F.array_contains(
         "header", FEATURE_MAJOR_NAME_COLUMNS[1])
-    return with_fields.select(
+    return materialize(with_fields.select(
         "file_id", "study_id", "delimiter", "header_line_no", "header",
         F.when(has_names, F.lit("feature_major")).otherwise(F.lit("sample_major")).alias("layout"),
         F.coalesce(F.size("header"), F.lit(0)).cast("int").alias("n_columns"),
-    )
+    ))
 
 
 def sniff_format(export_lines: DataFrame) -> DataFrame:
@@ -112,12 +114,12 @@ def _first_hit(positions: list[Column]) -> Column:
 def column_roles(formats: DataFrame) -> DataFrame:
     """Id and diagnosis column positions (1-based) of each sample-major file.
 
-    Columns: profile, file_id, id_pos, diagnosis_pos, id_column,
-    diagnosis_column. Comparisons ignore case; the leftmost header wins
+    Columns: profile, id_pos, diagnosis_pos, id_column, diagnosis_column and
+    those of ``formats``. Comparisons ignore case; the leftmost header wins
     within one candidate; candidate order outranks column order.
     """
     sm = formats.filter(F.col("layout") == "sample_major").select(
-        "file_id", "header", F.transform("header", lambda h: F.lower(h)).alias("lh"))
+        "*", F.transform("header", lambda h: F.lower(h)).alias("lh"))
     lh = F.col("lh")
 
     def expanded(cands):
@@ -136,13 +138,13 @@ def column_roles(formats: DataFrame) -> DataFrame:
     parts = []
     for name, id_pos, dx_pos in profiles:
         parts.append(sm.select(
-            F.lit(name).alias("profile"), "file_id", "header",
+            F.lit(name).alias("profile"), *formats.columns,
             id_pos.cast("int").alias("id_pos"), dx_pos.cast("int").alias("diagnosis_pos")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(
-        "profile", "file_id", "id_pos", "diagnosis_pos",
+        "profile", *formats.columns, "id_pos", "diagnosis_pos",
         F.get(F.col("header"), F.col("id_pos") - 1).alias("id_column"),
         F.get(F.col("header"), F.col("diagnosis_pos") - 1).alias("diagnosis_column"))
 
@@ -156,29 +158,27 @@ def resolve_column_roles(export_lines: DataFrame) -> DataFrame:
 def data_lines(lines: DataFrame, formats: DataFrame, skip_comments: bool) -> DataFrame:
     """Non-blank lines after each file's header, split into fields.
 
-    Columns: file_id, study_id, row_no, fields, plus the format columns.
+    ``formats`` has one row per file to read. Columns: file_id, row_no,
+    fields, and those of ``formats``.
     """
     body = lines.filter(~F.col("blank"))
     if skip_comments:
         body = body.filter(~F.col("comment"))
-    joined = body.select("file_id", "line_no", "text").join(formats, "file_id")
+    joined = body.select("file_id", "line_no", "text").join(broadcast_if_small(formats), "file_id")
     return (joined.filter(F.col("line_no") > F.col("header_line_no"))
             .withColumn("fields", split_fields(F.col("text"), F.col("delimiter")))
             .withColumnRenamed("line_no", "row_no")
             .drop("text"))
 
 
-def sample_major_lines(lines: DataFrame, formats: DataFrame, roles: DataFrame,
-                       profile: str) -> DataFrame:
+def sample_major_lines(lines: DataFrame, roles: DataFrame, profile: str) -> DataFrame:
     """Data lines of sample-major files, with the profile's role cells.
 
     Columns: file_id, study_id, row_no, sample_id (NULL without an id
     column), diagnosis (as written, NULL without a diagnosis column), fields,
     header, id_pos, diagnosis_pos.
     """
-    r = roles.filter(F.col("profile") == profile).select("file_id", "id_pos", "diagnosis_pos")
-    fmt = formats.filter(F.col("layout") == "sample_major").join(r, "file_id")
-    rows = data_lines(lines, fmt, skip_comments=True)
+    rows = data_lines(lines, roles.filter(F.col("profile") == profile), skip_comments=True)
     return rows.select(
         "file_id", "study_id", "row_no",
         strip_ws(F.get(F.col("fields"), F.col("id_pos") - 1)).alias("sample_id"),
@@ -208,7 +208,7 @@ def read_sample_major(export_lines: DataFrame) -> DataFrame:
     formats = file_formats(lines)
     roles = column_roles(formats).filter(
         F.col("id_pos").isNotNull() & F.col("diagnosis_pos").isNotNull())
-    rows = sample_major_lines(lines, formats, roles, "expanded")
+    rows = sample_major_lines(lines, roles, "expanded")
     return explode_cells(
         rows.withColumn("diagnosis", strip_ws(F.col("diagnosis"))),
         ["file_id", "row_no", "sample_id", "diagnosis"])
@@ -264,7 +264,7 @@ def synthesize_sample_ids(export_lines: DataFrame, raw_files: DataFrame) -> Data
     formats = file_formats(lines)
     roles = column_roles(formats).filter(
         (F.col("profile") == "merged") & F.col("id_pos").isNull())
-    rows = sample_major_lines(lines, formats, roles, "merged").select("file_id", "row_no")
+    rows = sample_major_lines(lines, roles, "merged").select("file_id", "row_no")
     stems = raw_files.select("file_id", file_stem(F.col("path")).alias("stem"))
     numbered = block_row_numbers(rows, ["file_id"], [F.col("row_no")], line_block(F.col("row_no")), "n")
     return (numbered.withColumn("n", F.col("n") - 1)

@@ -12,8 +12,6 @@ import os
 
 from pyspark.sql import DataFrame
 
-from cohortlens.operators.combine import feature_index_frame
-
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
@@ -35,13 +33,13 @@ def read_feature_index(spark, out_dir: str) -> list[str]:
     return [r["feature"] for r in rows]
 
 
-def write_prepared(matrix: DataFrame, names: list[str], rejects: DataFrame, summary: DataFrame,
+def write_prepared(matrix: DataFrame, index: DataFrame, rejects: DataFrame, summary: DataFrame,
                    out_dir: str) -> DataFrame:
     """Write a prepared matrix and its companions; return the written matrix."""
     spark = matrix.sparkSession
     write_table(matrix.select("sample_id", "label", "values", "study_id"),
                 os.path.join(out_dir, "matrix"), ["study_id"])
-    write_table(feature_index_frame(spark, names).coalesce(1), os.path.join(out_dir, "feature_index"))
+    write_table(index, os.path.join(out_dir, "feature_index"))
     write_table(rejects, os.path.join(out_dir, "rejects"))
     write_table(summary, os.path.join(out_dir, "dataset_summary"))
     return read_matrix(spark, out_dir)

@@ -8,6 +8,8 @@ time, and the Spark tables must agree.
 
 from __future__ import annotations
 
+import statistics
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -97,8 +99,9 @@ def test_feature_coverage_counts_match_lists(spark, small_dir):
 def test_combined_matrix_agrees_with_long_tables(prep, expected):
     z = expected["z"]
     scores = expected["pathway_scores"]
-    names = prep.feature_names
-    assert names == sorted(names)
+    index = prep.feature_index.orderBy("idx").collect()
+    names = [r["feature"] for r in index]
+    assert names == sorted(names) and [r["idx"] for r in index] == list(range(len(names)))
     studies = sorted(z["study_id"].unique())
     assert [n for n in names if n.startswith("study_")] == [f"study_{s}" for s in studies]
     pos = {n: i for i, n in enumerate(names)}
@@ -160,9 +163,13 @@ def test_distributed_median_equals_plain_median(spark):
     # Made-up values: one large group with ties, small groups of odd and even size, a NULL.
     rows = [("big", float(rng.randint(0, 50))) for _ in range(5001)]
     rows += [("even", v) for v in (1.0, 2.0, 3.0, 10.0)] + [("odd", v) for v in (7.0, -1.0, 3.0)]
-    rows += [("one", 4.5), ("one", None)]
+    rows += [("one", 4.5), ("one", None), ("two", -0.5), ("two", 1e12)] + [("same", 2.0)] * 3000
+    rows += [("spread", rng.lognormvariate(0, 3)) for _ in range(20_000)]
     df = spark.createDataFrame(rows, "g string, value double").repartition(6)
-    plain = {r["g"]: r["__median"] for r in exact_medians(df, ["g"]).collect()}
-    spread = {r["g"]: r["__median"] for r in exact_medians(df, ["g"], max_in_task=0).collect()}
-    assert plain == spread
-    assert plain["even"] == 2.5 and plain["odd"] == 3.0 and plain["one"] == 4.5
+    held = {}
+    for g, v in rows:
+        held.setdefault(g, []).extend([v] if v is not None else [])
+    want = {g: statistics.median(vs) for g, vs in held.items()}
+    # A coarse sketch leaves most of a large group outside the range around its median.
+    for accuracy in (10_000, 100):
+        assert {r["g"]: r["__median"] for r in exact_medians(df, ["g"], accuracy).collect()} == want

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from cohortlens import jobs
-from cohortlens.operators.combine import pivot_matrix
+from cohortlens.operators.combine import feature_index, pivot_matrix
 from cohortlens.operators.labels import study_compatibility
 
 
 def test_pivot_fills_gaps_with_zeros(spark):
     names = [f"f{i:05d}" for i in range(5000)]
+    index = feature_index(spark.createDataFrame([(n,) for n in reversed(names)], "column string").repartition(7))
     cells = [("s", "a", names[0], 1.0), ("s", "a", names[7], 2.0), ("s", "b", names[-1], 3.0), ("s", "b", names[3], None)]
     got = pivot_matrix(spark.createDataFrame(cells, "study_id string, sample_id string, column string, value double"),
-                       spark.createDataFrame([("s", "a", 1), ("s", "b", 0)], "study_id string, sample_id string, label int"), names)
+                       spark.createDataFrame([("s", "a", 1), ("s", "b", 0)], "study_id string, sample_id string, label int"), index)
     want = {"a": {0: 1.0, 7: 2.0}, "b": {4999: 3.0}}
     for r in got.collect():
         assert len(r["values"]) == 5000 and {i: v for i, v in enumerate(r["values"]) if v} == want[r["sample_id"]]
