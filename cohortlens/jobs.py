@@ -19,7 +19,7 @@ from cohortlens.functions import names as name_rules
 from cohortlens.operators import cleaning, combine, features, labels, metrics
 from cohortlens.plans.expanded import ExpandedPrep
 from cohortlens.session import materialize, work_path
-from cohortlens.sources import exports, files, metadata, registry, search, sinks
+from cohortlens.sources import csv_export, exports, files, metadata, registry, search, sinks
 from cohortlens.sources.tables import Tables
 
 
@@ -387,8 +387,11 @@ def feature_coverage(spark, data_dir):
     return _intersect(spark, data_dir).feature_coverage
 
 
-def common_features(spark, data_dir):
-    return _intersect(spark, data_dir).common_features
+def common_features(spark, data_dir, out_dir: str | None = None):
+    """Features common to the studies of each sample matrix; a matrix without any is written to the rejects."""
+    p = _intersect(spark, data_dir)
+    sinks.write_report(p.bare_matrices, out_dir or output_dir(spark, "common_features", data_dir), "rejects")
+    return p.common_features
 
 
 def prepare_intersect(spark, data_dir, out_dir: str | None = None, studies: list[str] | None = None):
@@ -428,46 +431,19 @@ def prepare_pairs(spark, data_dir, out_dir: str | None = None):
 
 
 def quarantine_inputs(spark, data_dir, out_dir: str | None = None):
-    """Rejected files and studies of all four profiles, written as a table."""
-    from cohortlens.operators.quarantine import file_rejects, study_rejects
-    e = _expanded(spark, data_dir)
-    i = _intersect(spark, data_dir)
-    p = _paired(spark, data_dir)
-    m = _merged(spark, data_dir)
-
-    def rejects(profile, prep, labelled):
-        """Unreadable files, and studies whose files can be read but that have no labelled sample."""
-        bad = file_rejects(profile, prep.chosen, prep.lines, prep.formats, None).cache()
-        bare = (prep.chosen.select("study_id").distinct().join(labelled, "study_id", "left_anti")
-                .join(bad, "study_id", "left_anti"))
-        return bad.unionByName(study_rejects(profile, bare, "label", "no_labelled_rows"))
-
-    out = (e.rejects
-           .unionByName(rejects("intersect", i, i.aligned))
-           .unionByName(rejects("paired", p, labels.label_exact(p.strict_factors)))
-           .unionByName(file_rejects("merged", m.chosen, m.lines, m.formats, m.roles, need_id=False)))
-    path = f"{out_dir or output_dir(spark, 'quarantine_inputs', data_dir)}/rejects"
-    out.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    # Fail when every chosen study of a profile is rejected: nothing remains to prepare.
-    chosen = (e.chosen_files.select(F.lit("expanded").alias("profile"), "study_id")
-              .unionByName(i.chosen.select("profile", "study_id"))
-              .unionByName(p.chosen.select("profile", "study_id"))
-              .unionByName(m.chosen.select("profile", "study_id")).distinct())
-    usable_files = (e.chosen_files.select(F.lit("expanded").alias("profile"), "study_id", "file_id")
-                    .unionByName(i.chosen.select("profile", "study_id", "file_id"))
-                    .unionByName(p.chosen.select("profile", "study_id", "file_id"))
-                    .unionByName(m.chosen.select("profile", "study_id", "file_id"))
-                    .join(written.filter(F.col("file_id").isNotNull()).select("profile", "file_id"),
-                          ["profile", "file_id"], "left_anti"))
-    remaining = (usable_files.select("profile", "study_id").distinct()
-                 .join(written.filter(F.col("file_id").isNull() & (F.col("stage") != "log"))
-                       .select("profile", "study_id"), ["profile", "study_id"], "left_anti"))
-    empty = (chosen.select("profile").distinct()
-             .join(remaining.select("profile").distinct(), "profile", "left_anti").collect())
-    if empty:
-        raise ValueError(f"no input remains for profile(s) {sorted(r['profile'] for r in empty)}")
-    return written
+    """What each of the four profiles leaves out of its chosen files, written as a table.
+
+    Fails when a profile with chosen files has no study left to prepare.
+    """
+    e, i = _expanded(spark, data_dir), _intersect(spark, data_dir)
+    p, m = _paired(spark, data_dir), _merged(spark, data_dir)
+    out = (e.left_out.filter("stage <> 'select'").unionByName(i.left_out).unionByName(p.rejects).unionByName(m.rejects))
+    path = sinks.write_report(out, out_dir or output_dir(spark, "quarantine_inputs", data_dir), "rejects")
+    for profile, chosen, prepared in (("expanded", e.chosen_files, e.z), ("intersect", i.chosen, i.measured),
+                                      ("paired", p.chosen, p.measured), ("merged", m.chosen, m.measured)):
+        if prepared.isEmpty() and not chosen.isEmpty():
+            raise ValueError(f"no input remains for the profile {profile}")
+    return spark.read.parquet(path)
 
 
 # -- model runs on the expanded matrix -------------------------------------------
@@ -477,21 +453,56 @@ _PREPARED: dict[tuple[str, str], str] = {}
 
 
 def _prepared(spark, data_dir):
-    """The expanded matrix and its feature order, prepared once per session and input folder.
+    """The expanded matrix and its feature order, see ``_prepared_dir``."""
+    path = _prepared_dir(spark, data_dir)
+    return sinks.read_matrix(spark, path), sinks.read_feature_index(spark, path)
+
+
+def _prepared_dir(spark, data_dir) -> str:
+    """Where the expanded matrix is stored, prepared once per session and input folder.
 
     ``data_dir`` may also be the output folder of an earlier ``prepare_expanded``.
     """
-    from cohortlens.sources.sinks import read_feature_index, read_matrix
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _PREPARED:
         try:
-            read_matrix(spark, data_dir)
+            sinks.read_matrix(spark, data_dir)
             _PREPARED[key] = data_dir
         except AnalysisException:  # no stored matrix there: these are input tables
             out = output_dir(spark, "prepare_expanded", data_dir)
             prepare_expanded(spark, data_dir, out)
             _PREPARED[key] = out
-    return read_matrix(spark, _PREPARED[key]), read_feature_index(spark, _PREPARED[key])
+    return _PREPARED[key]
+
+
+def export_matrix(spark, data_dir, out_dir: str | None = None):
+    """The prepared matrix as CSV tables of features, labels and study ids, read back by key."""
+    prepared, out = _prepared_dir(spark, data_dir), out_dir or output_dir(spark, "export_matrix", data_dir)
+    csv_export.export_matrix(sinks.read_matrix(spark, prepared), spark.read.parquet(f"{prepared}/feature_index"), out)
+    return csv_export.read_exported(spark, out)
+
+
+def biomarker_effects(spark, data_dir):
+    """Each feature's case-control difference, combined over all cohorts."""
+    from cohortlens.operators.effects import combined_effects
+    p = _expanded(spark, data_dir)
+    return combined_effects(p.z.join(p.samples, ["study_id", "sample_id"]))
+
+
+def feature_set_ablation(spark, data_dir):
+    """What pathway scores and study indicators add on unseen studies."""
+    from cohortlens.plans import modeling
+    return modeling.feature_set_ablation(_prepared_dir(spark, data_dir), spark)
+
+
+def score_undiagnosed_samples(spark, data_dir, out_dir: str | None = None):
+    """Scores of the samples that training leaves out, such as mild impairment, by the refit of the best family."""
+    from cohortlens.plans import modeling
+    prep, out = _expanded(spark, data_dir), out_dir or output_dir(spark, "score_undiagnosed_samples", data_dir)
+    matrix = prep.write(out)
+    names = sinks.read_feature_index(spark, out)
+    modeling.refit_best(matrix, names, best_model_cv(spark, data_dir).first()["model"], out)
+    return modeling.score_samples(prep.undiagnosed, names, f"{out}/model")
 
 
 def loso_folds(spark, data_dir):

@@ -24,15 +24,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression,
+                                       MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.boosting import BoostedTrees, Boosting
 from cohortlens.operators.transformers import (ArrayStandardScaler, ArrayToVector, MarginFeature,
                                                RandomFourierFeatures)
 
@@ -65,16 +64,15 @@ class Family:
 # regression with C = 1 and up to 1000 iterations on scaled inputs; three
 # boosted-tree presets (histogram: 100 rounds, depth 7, rate 0.1; depth-wise:
 # 400 rounds, depth 4, rate 0.05, row and column sampling 0.8; leaf-wise:
-# 500 rounds, rate 0.05, sampling 0.8, up to 31 leaves).
+# 500 rounds, rate 0.05, sampling 0.8, up to 31 leaves, for which depth 5 stands).
 LOGISTIC = Family("logistic", "logistic", {"C": 1.0, "maxIter": 1000}, scaled=True)
 FOREST = Family("forest", "forest",
                 {"numTrees": 300, "maxDepth": 30, "minInstancesPerNode": 2})
-SAMPLED = {"rate": 0.05, "rows": 0.8, "columns": 0.8, "bins": 64}
-DEPTH_WISE = SAMPLED | {"leaf_rows": 1, "leaf_hessian": 1.0, "penalty": 1.0}
+SAMPLED = {"stepSize": 0.05, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}
 BOOSTED_PRESETS = (
-    Family("boosted_hist", "boosted", {"rounds": 100, "depth": 7, "rate": 0.1}, balanced=False),
-    Family("boosted_deep", "boosted", {"rounds": 400, "depth": 4, **DEPTH_WISE}, balanced=False),
-    Family("boosted_leafwise", "boosted", {"rounds": 500, "leaves": 31, **SAMPLED}, balanced=False),
+    Family("boosted_hist", "boosted", {"maxIter": 100, "maxDepth": 7, "stepSize": 0.1, "maxBins": 255}, balanced=False),
+    Family("boosted_deep", "boosted", {"maxIter": 400, "maxDepth": 4, **SAMPLED}, balanced=False),
+    Family("boosted_leafwise", "boosted", {"maxIter": 500, "maxDepth": 5, **SAMPLED}, balanced=False),
 )
 # Holdout selection families, all unweighted: logistic regression (up to
 # 1000 iterations), forest of 200 trees, a network with hidden layers of 128
@@ -89,7 +87,7 @@ HOLDOUT_FAMILIES = (
            balanced=False),
     MLP,
     SVM,
-    Family("boosted", "boosted", {"rounds": 300, "depth": 5, **DEPTH_WISE}, balanced=False),
+    Family("boosted", "boosted", {"maxIter": 300, "maxDepth": 5, **SAMPLED}, balanced=False),
 )
 # Forest search space: trees 200/300/400/500, depth unlimited/5/10/15, leaf
 # size 1/2/4; five settings are sampled and each is scored by mean AUC over
@@ -115,7 +113,11 @@ def with_balanced_weights(train: DataFrame) -> DataFrame:
 
 
 def build_pipeline(family: Family, n_rows: int, seed: int = SEED, n_features: int | None = None) -> Pipeline:
-    """The unfitted pipeline of a family (``values`` array in, probability out)."""
+    """The unfitted pipeline of a family (``values`` array in, probability out).
+
+    Tree learners keep the node of every row between levels (``cacheNodeIds``).
+    Otherwise each task receives all trees grown so far, megabytes of them in a deep forest.
+    """
     p = dict(family.params)
     stages = []
     src = "values"
@@ -135,9 +137,9 @@ def build_pipeline(family: Family, n_rows: int, seed: int = SEED, n_features: in
     elif family.kind == "forest":
         stages.append(RandomForestClassifier(numTrees=p["numTrees"], maxDepth=p["maxDepth"],
                                              minInstancesPerNode=p["minInstancesPerNode"],
-                                             featureSubsetStrategy="sqrt", seed=seed, **weight))
+                                             featureSubsetStrategy="sqrt", seed=seed, cacheNodeIds=True, **weight))
     elif family.kind == "boosted":
-        stages[-1] = BoostedTrees(Boosting(seed=seed, **p), src, WEIGHT if family.balanced else None)
+        stages.append(GBTClassifier(seed=seed, cacheNodeIds=True, **p, **weight))
     elif family.kind == "mlp":
         if n_features is None:
             raise ValueError("the network needs the input width")

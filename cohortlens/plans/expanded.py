@@ -13,6 +13,7 @@ steps are computed once.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ from cohortlens.sources import exports
 from cohortlens.sources.files import select_source_files
 from cohortlens.sources.registry import select_cohorts
 from cohortlens.sources.tables import Tables
-from cohortlens.sources.sinks import write_prepared
+from cohortlens.sources.sinks import write_prepared, write_table
 
 PROFILE = "expanded"
 MISSING_THRESHOLD = 0.5
@@ -245,13 +246,6 @@ class ExpandedPrep:
         return matrix.join(samples, KEYS).select(*KEYS, "diagnosis", "values")
 
     # -- rejects ---------------------------------------------------------------
-    @cached_property
-    def rejects(self) -> DataFrame:
-        from cohortlens.operators.quarantine import sample_major_rejects
-        return sample_major_rejects(
-            PROFILE, self.chosen_files, self.lines, self.formats, self.roles,
-            self.labelled_lines, self.numeric, self.long_measurements, self.log_rejects)
-
     @cached_property
     def left_out(self) -> DataFrame:
         """Why each selected cohort without a row in the matrix, and each dropped feature, is left out.
@@ -286,6 +280,7 @@ class ExpandedPrep:
             F.lit("dropped_feature").alias("reason"), F.col("feature").alias("detail")))
 
     def write(self, out_dir: str) -> DataFrame:
-        """Write matrix, feature order, rejects and summary; return the matrix."""
+        """Write matrix, feature order, fitted statistics, rejects and summary; return the matrix."""
+        write_table(self.fitted, os.path.join(out_dir, "fitted"))
         return write_prepared(self.matrix, self.feature_index, self.left_out,
                               combine.dataset_summary(self.matrix), out_dir)

@@ -9,14 +9,16 @@ and writes its reports and models under ``out_dir``.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import metrics, models, splits
 from cohortlens.operators.models import Family
 from cohortlens.operators.transformers import ArrayStandardScaler
-from cohortlens.sources.sinks import write_report
+from cohortlens.sources.sinks import read_matrix, write_report
 
 # Model name in reports -> family refit for it on all rows.
 REFIT_FAMILIES = {f.name: f for f in (models.LOGISTIC, models.FOREST, *models.BOOSTED_PRESETS)}
@@ -106,11 +108,43 @@ def feature_importance(matrix: DataFrame, feature_names: list[str], out_dir: str
 
 
 def score_samples(matrix: DataFrame, feature_names: list[str], model_dir: str) -> DataFrame:
-    """Score every sample with a saved model, aligned to its feature order."""
+    """Score every sample with a saved model, aligned to its feature order. All columns but values are kept."""
     spark = matrix.sparkSession
     model, model_names = models.load_model(model_dir, spark)
-    aligned = models.align_values(matrix, feature_names, model_names)
-    return models.score(model, aligned, ["study_id", "sample_id", "label"])
+    return models.score(model, models.align_values(matrix, feature_names, model_names))
+
+
+def feature_sets(index: DataFrame) -> DataFrame:
+    """Which matrix columns each feature set has: (feature_set, feature, idx).
+
+    'all'; 'no_scores' and 'scores_only', without and with only the pathway
+    scores; 'no_indicators', without the study indicators.
+    """
+    score, indicator = F.endswith("feature", F.lit("_pathway_score")), F.startswith("feature", F.lit("study_"))
+    sets = F.array_compact(F.array(F.lit("all"), F.when(score, "scores_only").otherwise("no_scores"),
+                                   F.when(~indicator, "no_indicators")))
+    return index.select(F.explode(sets).alias("feature_set"), "feature", "idx")
+
+
+def feature_set_ablation(out_dir: str, spark: SparkSession, family: Family = models.LOGISTIC) -> DataFrame:
+    """Leave-one-study-out results of ``family`` on each feature set of a stored matrix.
+
+    ``out_dir`` holds the output of a preparation; the sets are stored beside it.
+    Columns: feature_set, study_id (held out), accuracy, roc_auc, n_features, n_samples.
+    """
+    matrix = read_matrix(spark, out_dir)
+    sets = spark.read.parquet(write_report(feature_sets(spark.read.parquet(os.path.join(out_dir, "feature_index"))), out_dir, "feature_sets"))
+    folds = loso_folds(matrix).persist()
+    parts = []
+    for (name,) in sorted(map(tuple, sets.select("feature_set").distinct().collect())):
+        # One literal, however many positions it holds.
+        places = np.sort(np.array([r["idx"] for r in sets.filter(F.col("feature_set") == name).select("idx").collect()], np.int32))
+        chosen = matrix.withColumn("values", F.transform(F.lit(places), lambda p: F.get("values", p)))
+        preds = models.loso_predictions(chosen, folds, [family])
+        parts.append(metrics.evaluate(_fold_scores(preds), ["fold"]).select(
+            F.lit(name).alias("feature_set"), F.col("fold").alias("study_id"), "accuracy", "roc_auc",
+            F.lit(len(places)).cast("long").alias("n_features"), F.col("n").alias("n_samples")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def model_roundtrip(matrix: DataFrame, feature_names: list[str], family: Family, out_dir: str) -> DataFrame:

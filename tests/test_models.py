@@ -116,7 +116,7 @@ def test_forest_importances_sum_to_one_and_reload_scores_equal(spark):
 
 def test_comparison_judges_every_held_out_sample_and_saves_the_best_model(spark, tmp_path):
     m = planted_matrix(spark)
-    boosted = models.Family("boosted_hist", "boosted", {"rounds": 3}, balanced=False)
+    boosted = models.Family("boosted_hist", "boosted", {"maxIter": 3}, balanced=False)
     preds = modeling.compared_predictions(m, [models.LOGISTIC, boosted]).persist()
     rows = preds.collect()
     assert len({(r["model"], r["sample_id"]) for r in rows}) == len(rows) == 2 * 90
@@ -131,6 +131,31 @@ def test_comparison_judges_every_held_out_sample_and_saves_the_best_model(spark,
     assert len(names) == 5 and models.score(model, m).count() == 90
 
 
+def test_forest_report_covers_every_held_out_study(spark, tmp_path):
+    m = planted_matrix(spark, n_per_study=20)
+    names = [f"f{i}" for i in range(5)]
+    report = {(r["study_id"], r["model"]): r for r in modeling.loso_forest_report(m, names, str(tmp_path)).collect()}
+    assert set(report) == {(s, f) for s in ("S1", "S2", "S3") for f in ("forest", "logistic")}
+    assert all(r["n_samples"] == 20 and r["roc_auc"] > 0.9 for r in report.values())
+    assert spark.read.parquet(f"{tmp_path}/feature_importance").orderBy(F.desc("importance")).first()["feature"] == "f0"
+    assert spark.read.parquet(f"{tmp_path}/roc_points").count() > 6 and spark.read.json(f"{tmp_path}/fold_summary").count() == 2
+    model, saved = models.load_model(f"{tmp_path}/forest", spark)
+    assert saved == names and model.stages[-1].getNumTrees == 300
+
+
+@pytest.mark.parametrize("preset", models.BOOSTED_PRESETS, ids=lambda p: p.name)
+def test_boosted_presets_learn_an_interaction(spark, preset):
+    """Class 1 where exactly one of two features is positive: no single split helps much. Ten rounds are enough here."""
+    def corners(seed):
+        pick = random.Random(seed)
+        rows = [(i, [pick.gauss(0, 1) for _ in range(3)]) for i in range(400)]
+        return spark.createDataFrame([(i, int((v[0] > 0) != (v[1] > 0)), v) for i, v in rows], "sample_id long, label int, values array<double>")
+    short = models.Family(preset.name, preset.kind, preset.params | {"maxIter": 10}, preset.balanced)
+    scored = models.score(models.fit(short, corners(1)), corners(2)).collect()
+    assert all(0 <= r["score"] <= 1 for r in scored)
+    assert sum(r["prediction"] == r["label"] for r in scored) > 0.85 * len(scored)
+
+
 def test_align_values_fills_absent_and_ignores_unseen(spark):
     df = spark.createDataFrame([("a", [1.0, 2.0, 3.0])], "sample_id string, values array<double>")
     out = models.align_values(df, ["x", "y", "z"], ["z", "new", "x"]).first()["values"]
