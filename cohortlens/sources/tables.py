@@ -13,31 +13,10 @@ PROJECT_TABLES = (
     "run_records", "search_responses", "model_scores",
 )
 
-# Tables whose rows carry heavy per-row text work (regex splitting of whole
-# export lines); a scan of these is spread over all cores when the files
-# yield fewer splits than there are cores.
-CPU_HEAVY_TABLES = ("export_lines",)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer partitions.
-
-    Large inputs already have many splits and are returned unchanged, so no
-    shuffle is added at scale; a small input stored as one row group would
-    otherwise run all of its text parsing in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily scan one table of a data folder."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if name in CPU_HEAVY_TABLES:
-        df = spread(df)
-    return df
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 class Tables:

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortlens import jobs
+from cohortlens.sources import exports
 
 ID_CANDIDATES = ["Sample", "Sample_ID", "SampleID", "Subject_ID", "SubjectID", "ID"]
 DIAGNOSIS_CANDIDATES = ["Diagnosis", "Group", "Condition", "Disease", "dx"]
@@ -357,3 +358,16 @@ def test_merge_assays(spark, request, which):
     got = [(a, b, c, None if v is None else round(v, 9)) for a, b, c, v in
            (tuple(x) for x in jobs.merge_assays(spark, d).collect())]
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_lines_stream_without_a_shuffle(spark, small_dir):
+    """Only facts of files are exchanged, even where Spark may not broadcast by itself."""
+    lines = spark.read.parquet(f"{small_dir}/export_lines.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for read in (exports.read_sample_major, exports.read_feature_major):
+            plan = read(lines)._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
