@@ -20,9 +20,16 @@ from cohortlens.session import work_path
 LEAST_QUALITY = 0.7
 
 
-def _with_text(docs: DataFrame, text) -> dict:
-    """The new text, and its length where the table states it."""
-    return {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
+def _aside(docs: DataFrame) -> DataFrame:
+    """doc_id and text, with the other columns kept in one, so that no result of an operator replaces them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+
+
+def _restored(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` with the changed text, and its length where the table states it."""
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return changed.select(*[new.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,9 +41,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lines that ten documents or more share stay only where they come first; documents left blank go."""
-    cut = (line_dedup.drop_shared_lines(docs, keep_first=True)
+    cut = (line_dedup.drop_shared_lines(_aside(docs), keep_first=True)
            .where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(line_dedup.BLANKS)) != "")))
-    return cut.withColumns(_with_text(docs, F.col("text"))).select(*docs.columns)
+    return _restored(cut, docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,9 +55,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with credentials replaced by a mark."""
     ratios = secret_scan.train_character_models(secret_scan.labelled_strings(docs))
-    found = secret_scan.scan_secrets(docs, ratios)
-    return (found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secrets")))
-            .withColumns(_with_text(docs, F.col("text"))).select(*docs.columns))
+    found = secret_scan.scan_secrets(_aside(docs), ratios)
+    return _restored(found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secrets"))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
