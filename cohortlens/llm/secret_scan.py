@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,33 +15,59 @@ PATTERNS = [("assign", ASSIGN, 2, 12),
             ("hex", "[0-9a-f]{16,}", 0, 16)]
 # Strings that the character models judge.
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
-SPANS = "array<struct<start:int,rank:int,end:int>>"
+SPAN = "struct<start:int,rank:int,end:int,token:string>"
 
 
-def find_spans(text: Column, pattern: str, group: int, least: int, rank: int) -> Column:
-    """Leftmost non-overlapping matches as (start, rank, end), in characters.
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def in_blocks(items: Column) -> Column:
+    """``items`` as arrays of about the square root of their number."""
+    size = F.greatest(F.ceil(F.sqrt(F.size(items))), F.lit(1)).cast("int")
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), size), lambda at: F.slice(items, at + 1, size))
+
+
+def running(items: Column, advance: Callable[[Column, Column], Column], emit: Callable[[Column, Column], Column],
+            kind: str) -> Column:
+    """What ``emit(at, item)`` gives for each item, nulls left out.
+
+    ``at`` is 0 before the first item and ``advance(at, item)`` after each. Results gather in one short array
+    per block of items, as each step copies its state.
+    """
+    part, parts = F.array().cast(f"array<{kind}>"), F.array().cast(f"array<array<{kind}>>")
+
+    def step(state: Column, item: Column) -> Column:
+        return F.struct(advance(state["at"], item).alias("at"), F.concat(state.found, F.array(emit(state["at"], item))).alias("found"))
+
+    def block(state: Column, some: Column) -> Column:
+        own = F.aggregate(some, F.struct(state["at"].alias("at"), part.alias("found")), step)
+        return bind(own, lambda s: F.struct(s["at"].alias("at"), F.concat(state.found, F.array(s.found)).alias("found")))
+
+    start = F.struct(F.lit(0).alias("at"), parts.alias("found"))
+    found = bind(items, lambda all_items: F.aggregate(in_blocks(all_items), start, block, lambda s: F.flatten(s.found)))
+    return F.filter(found, lambda x: x.isNotNull())
+
+
+def find_spans(text: Column, pattern: str, group: int, least: int, rank: int, with_token: bool = False) -> Column:
+    """Leftmost non-overlapping matches as (start, rank, end, token), in characters.
 
     The text between matches and the matches themselves alternate, so running
     lengths give the positions. Matches whose ``group`` is shorter than
-    ``least`` are dropped afterwards; they still use up their text.
+    ``least`` are dropped afterwards; they still use up their text. ``token`` is the match, or null.
     """
     gaps = F.split(text, pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     judged = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
-    steps = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(matches, F.length).alias("size"),
+    steps = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), matches.alias("match"),
                          F.transform(judged, F.length).alias("judged"))
-    steps = F.filter(steps, lambda s: s.size.isNotNull())
-
-    def step(state: Column, s: Column) -> Column:
-        start = state.at + s.gap
-        end = start + s.size
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(s.judged >= least, F.concat(state.found, F.array(span)))
-                        .otherwise(state.found).cast(SPANS).alias("found")).cast(f"struct<at:int,found:{SPANS}>")
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found")).cast(f"struct<at:int,found:{SPANS}>")
-    found = F.aggregate(steps, start, step, lambda s: s.found)
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(SPANS))
+    steps = F.filter(steps, lambda s: s.match.isNotNull())
+    end = lambda at, s: at + s.gap + F.length(s.match)
+    token = lambda s: s.match if with_token else F.lit(None).cast("string")
+    span = lambda at, s: F.when(s.judged >= least, F.struct(
+        (at + s.gap).alias("start"), F.lit(rank).alias("rank"), end(at, s).alias("end"), token(s).alias("token")))
+    return F.when(F.regexp_like(text, F.lit(pattern)), running(steps, end, span, SPAN)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def train_character_models(samples: DataFrame) -> list[float]:
@@ -106,21 +133,30 @@ def scan_secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.5) -
     the end is exclusive, and spans are sorted by start, then rank. A null or
     empty text has none. An extra column named secrets is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    fixed = F.concat(*[find_spans(text, pattern, group, least, rank)
-                       for rank, (_, pattern, group, least) in enumerate(PATTERNS)])
-    out = docs.withColumn("secrets", F.struct(fixed.alias("fixed"), find_spans(text, CANDIDATE, 0, 20, 3).alias("others")))
-    free = F.filter("secrets.others", lambda s: ~F.exists("secrets.fixed", lambda f: (f.start < s.end) & (s.start < f.end)))
-    odd = F.filter(free, lambda s: mean_ratio(F.substring(text, s.start + 1, s.end - s.start), ratios) > threshold)
-    return out.withColumn("secrets", F.array_sort(F.concat("secrets.fixed", odd)))
+    text, last = F.coalesce("text", F.lit("")), len(PATTERNS)
+    spans = [find_spans(text, pattern, group, least, rank) for rank, (_, pattern, group, least) in enumerate(PATTERNS)]
+    spans = F.array_sort(F.concat(*spans, find_spans(text, CANDIDATE, 0, 20, last, with_token=True)))
+    # Other strings don't overlap each other, so a fixed match that starts within one comes right after it.
+    followed = bind(spans, lambda found: F.transform(found, lambda s, i: F.struct(
+        s.alias("span"), F.coalesce(F.get(found, i + 1).start < s.end, F.lit(False)).alias("cut"))))
+    fixed_end = lambda at, s: F.when(s.span.rank < last, F.greatest(at, s.span.end)).otherwise(at)
+    free = running(followed, fixed_end, lambda at, s: F.when((s.span.rank < last) | ((s.span.start >= at) & ~s.cut), s.span), SPAN)
+    odd = F.filter(free, lambda s: F.when(s.rank < last, True).otherwise(mean_ratio(s.token, ratios) > threshold))
+    return docs.withColumn("secrets", F.transform(odd, lambda s: F.struct(s.start.alias("start"), s.rank.alias("rank"), s.end.alias("end"))))
 
 
 def redact(text: Column, secrets: Column, mark: str = "<redacted>") -> Column:
     """``text`` with every span replaced by ``mark``; overlapping spans share one."""
-    def step(state: Column, s: Column) -> Column:
-        gap = F.when(s.start >= state.at, F.concat(F.substring(text, state.at + 1, s.start - state.at), F.lit(mark))).otherwise("")
-        return F.struct(F.greatest(state.at, s.end).alias("at"), F.concat(state.out, gap).alias("out")).cast("struct<at:int,out:string>")
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out")).cast("struct<at:int,out:string>")
-    rest = lambda s: F.concat(s.out, F.substring(text, s.at + 1, F.length(text)))
-    return F.when(F.size(secrets) > 0, F.aggregate(secrets, start, step, rest)).otherwise(text)
+    piece = "struct<start:int,end:int>"
+    between = lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+    gaps = running(secrets, lambda at, s: F.greatest(at, s.end), lambda at, s: F.when(s.start >= at, between(at, s.start)), piece)
+    rest = between(F.array_max(F.transform(secrets, lambda s: s.end)), F.length(text))
+
+    # Characters are counted from the start of a string, so each block of pieces is cut out of the text first.
+    def cut(pieces: Column) -> Column:
+        start = F.get(pieces, F.lit(0)).start
+        part = F.substring(text, start + 1, F.element_at(pieces, -1).end - start)
+        return bind(part, lambda p: F.transform(pieces, lambda s: F.substring(p, s.start - start + 1, s.end - s.start)))
+
+    kept = bind(F.concat(gaps, F.array(rest)), lambda pieces: F.flatten(F.transform(in_blocks(pieces), cut)))
+    return F.when(F.size(secrets) > 0, F.array_join(kept, mark)).otherwise(text)
