@@ -129,7 +129,8 @@ def scan_secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.5) -
 
     Ranks 0 to 2 are the fixed patterns in the order of ``PATTERNS``. Rank 3 are other strings
     of twenty characters or more whose mean log-likelihood ratio is above
-    ``threshold`` and which touch no fixed match. Positions count characters,
+    ``threshold`` and which touch no fixed match. The default misses some random strings (8% of those
+    in the tests), so that names and words are left alone. Positions count characters,
     the end is exclusive, and spans are sorted by start, then rank. A null or
     empty text has none. An extra column named secrets is replaced.
     """
