@@ -16,22 +16,31 @@ from cohortlens.session import materialize
 PIVOTS, NEAR = 128, 32
 #: Largest footrule distance that is reranked, as a share of the largest possible one.
 REACH = 0.82
-#: Items and queries of one task; queries that it ranks at once.
-ITEMS, QUERIES, AT_ONCE = 4096, 2048, 256
+#: Items and queries of one task.
+ITEMS, QUERIES = 4096, 2048
 
 
-def shared_credit(queries: np.ndarray, items: np.ndarray, near: int) -> np.ndarray:
-    """How far each pair's footrule distance lies below the largest, halved.
+def posting_lists(orders: np.ndarray, pivots: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For every pivot the rows of ``orders`` that name it, and at which place.
 
-    Both arguments hold places: column p tells at which place a vector sees
-    pivot p, or ``near`` if it is not among its nearest. A pair then gains
-    near - max(place, place) for each pivot that both see. The lists are walked
-    pivot by pivot, each by the queries that see it.
+    A row of ``orders`` holds an item's nearest pivots, nearest first.
     """
-    credit = np.zeros((len(queries), len(items)), np.int16)
-    for own, listed in zip(near - queries.T, np.ascontiguousarray(near - items.T), strict=True):
-        asking = np.flatnonzero(own)
-        credit[asking] += np.minimum(own[asking, None], listed)
+    by_pivot = np.argsort(orders, axis=None, kind="stable")
+    ends = np.cumsum(np.bincount(orders.ravel(), minlength=pivots))[:-1]
+    rows, places = np.divmod(by_pivot, orders.shape[1])
+    return list(zip(np.split(rows, ends), np.split(places.astype(np.int16), ends), strict=True))
+
+
+def shared_credit(order: np.ndarray, lists: list[tuple[np.ndarray, np.ndarray]], items: int) -> np.ndarray:
+    """How far each item's footrule distance to a query lies below the largest, halved.
+
+    ``order`` holds the query's nearest pivots. An item gains near - max(place, place) for each
+    pivot that both name, so only the lists of these pivots are read.
+    """
+    credit = np.zeros(items, np.int16)
+    for place, pivot in enumerate(order):
+        rows, places = lists[pivot]
+        credit[rows] += len(order) - np.maximum(places, np.int16(place))
     return credit
 
 
@@ -43,10 +52,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, reach: fl
     the smaller vec_id, and rows with the query's own vec_id are no candidates. Vectors that ``clean_vectors``
     leaves out take no part. Extra columns are ignored.
 
-    Every vector is described by the order of its nearest pivots. All queries are compared
-    with all items, block by block, and those whose footrule distance lies within
-    ``reach`` are ranked by their inner product. A query for which this finds
-    fewer than ``k`` rows is compared with all of them instead.
+    Every vector is described by the order of its nearest pivots. Items are posted in inverted
+    lists, one per pivot, for each block of the table. A query walks the lists of its own pivots in every
+    block. Only the items whose footrule distance then lies within ``reach`` are ranked by their inner
+    product. A query for which this finds fewer than ``k`` rows is compared with all of them instead.
     """
     clean = clean_vectors(vectors)
     pivots = choose_pivots(clean, PIVOTS)
@@ -55,11 +64,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, reach: fl
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                places = np.full((len(batch), len(pivots)), near, np.int16)
-                np.put_along_axis(places, nearest(stack(batch["vector"]), pivots, near), np.arange(near, dtype=np.int16)[None, :], 1)
-                yield batch.assign(places=list(places))
+                yield batch.assign(pivots=list(nearest(stack(batch["vector"]), pivots, near).astype(np.int16)))
 
-    index = materialize(clean.mapInPandas(describe, "vec_id long, vector array<double>, places array<short>"))
+    index = materialize(clean.mapInPandas(describe, "vec_id long, vector array<double>, pivots array<short>"))
 
     def search(queries: DataFrame, least: float) -> DataFrame:
         item_blocks, query_blocks = index.count() // ITEMS + 1, queries.count() // QUERIES + 1
@@ -70,23 +77,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, reach: fl
 
         def rank(group: pd.DataFrame) -> pd.DataFrame:
             asks = group["asks"].to_numpy(bool)
-            ids, vectors, places = group["vec_id"].to_numpy(), stack(group["vector"]), stack(group["places"])
-            mine, theirs, out = np.flatnonzero(asks), np.flatnonzero(~asks), []
-            for at in range(0, len(mine) if len(theirs) else 0, AT_ONCE):
-                some = mine[at:at + AT_ONCE]
-                scores = vectors[some] @ vectors[theirs].T
-                scores[shared_credit(places[some], places[theirs], near) < least] = -np.inf
-                scores[ids[some][:, None] == ids[theirs]] = -np.inf
-                # At least k groups of items: the k-th best of their best scores is no better than the k-th score.
-                groups = np.arange(0, len(theirs), max(1, min(32, len(theirs) // k)))
-                tops, place = np.maximum.reduceat(scores, groups, axis=1), -min(k, len(theirs))
-                last = np.partition(tops, place, axis=1)[:, place]
-                q, v = np.nonzero((scores > -np.inf) & (scores >= (last - 1e-9 * np.maximum(1, np.abs(last)))[:, None]))
+            ids, vectors, orders = group["vec_id"].to_numpy(), stack(group["vector"]), stack(group["pivots"])
+            posted, out = ids[~asks], []
+            items, lists = vectors[~asks], posting_lists(orders[~asks], len(pivots))
+            for query_id, vector, order in zip(ids[asks], vectors[asks], orders[asks], strict=True):
+                near_by = np.flatnonzero((shared_credit(order, lists, len(posted)) >= least) & (posted != query_id))
                 # Row by row, so that equal vectors get equal scores.
-                exact = np.einsum("ij,ij->i", vectors[some[q]], vectors[theirs[v]])
-                out.append(pd.DataFrame({"query_id": ids[some[q]], "vec_id": ids[theirs[v]], "score": exact}))
-            found = pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-            return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+                scores = np.einsum("ij,j->i", items[near_by], vector)
+                if len(scores) > k:
+                    best = scores >= np.partition(scores, -k)[-k]
+                    near_by, scores = near_by[best], scores[best]
+                first = np.lexsort((posted[near_by], -scores))[:k]
+                out.append(pd.DataFrame({"query_id": query_id, "vec_id": posted[near_by[first]], "score": scores[first]}))
+            return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
         found = sides.groupBy("i", "q").applyInPandas(rank, "query_id long, vec_id long, score double")
         best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
