@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.line_dedup import LOWER, UPPER
+from cohortlens.session import materialize
+from cohortlens.sizing import broadcast_if_small
 
+#: Addresses joined apart, the most visited ones.
+COMMON = 1000
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -30,7 +34,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     path-prefix expressions of the shapes that the rules have. They meet the rules on
     a short digest prefix; the full digest then confirms. The shapes (labels
     in the host, characters in the path) are at most a few thousand, however
-    many rules there are.
+    many rules there are. Pages of the most visited addresses, or without a host, get their verdict
+    without a shuffle; any other address has at most a thousandth of the pages.
     """
     rules = rules.select(F.lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict").where(
         "host <> '' and verdict is not null")
@@ -48,12 +53,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     fitting = F.filter(known, lambda s: (s.labels <= labels(F.col("host"))) & (s.chars <= F.length("path")))
     expressions = F.transform(fitting, lambda s: F.concat(
         F.call_function("substring_index", F.col("host"), F.lit("."), -s.labels), F.left("path", s.chars)))
-    asked = (parsed.select("host", "path").where("host <> ''").distinct()
-             .select("host", "path", F.explode(expressions).alias("expression")))
+    addresses = materialize(parsed.where("host <> ''").groupBy("host", "path").agg(F.count("*").alias("uses")))
+    asked = addresses.select("host", "path", F.explode(expressions).alias("expression"))
     asked = asked.select("host", "path", *[c.alias(f"asked_{k}") for k, c in _entry(F.col("expression")).items()])
     found = (asked.join(listed, (F.col("asked_short") == F.col("short")) & (F.col("asked_digest") == F.col("digest")))
              .groupBy("host", "path")
              .agg(F.max(F.struct(F.length("rule").alias("n"), "host_length", "verdict", "rule")).alias("best")))
-    return (parsed.join(found, ["host", "path"], "left")
+    found = materialize(found)
+    address = ["host", "path"]
+    most_used = addresses.orderBy(F.desc("uses"), *address).limit(COMMON).select(*address, F.lit(True).alias("is_common"))
+    common = broadcast_if_small(materialize(most_used.join(found, address, "left")))
+    direct = parsed.join(common, address, "left").where("is_common or host = ''").drop("is_common")
+    others = parsed.where("host <> ''").join(common, address, "left_anti").join(found, address, "left")
+    return (direct.unionByName(others)
             .select(*extra, "host", "path", F.col("best.rule").alias("rule"),
                     F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
