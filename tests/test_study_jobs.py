@@ -68,3 +68,14 @@ def test_undiagnosed_samples_are_prepared_like_their_study(spark, small_dir):
                 assert values[feature] == pytest.approx((math.log1p(x) - f["mean"]) / f["sd"] if f["sd"] else 0.0)
             elif (r["study_id"], feature) not in fitted:
                 assert values[feature] == 0.0
+
+
+def test_a_cleared_preparation_is_done_again(spark, small_dir, tmp_path):
+    want = jobs.stratified_split(spark, small_dir).count()
+    key = (spark.sparkContext.applicationId, small_dir)
+    emptied = tmp_path / "emptied"
+    (emptied / "matrix").mkdir(parents=True)
+    (emptied / "feature_index").mkdir()
+    for cleared in (tmp_path / "gone", emptied):
+        jobs._PREPARED[key] = str(cleared)
+        assert jobs.loso_folds(spark, small_dir).filter("fold_no = 0").count() == want > 0
