@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from cohortlens import jobs
+from cohortlens.operators.cleaning import missingness_profile
 from cohortlens.operators.combine import feature_index, pivot_matrix
 from cohortlens.operators.labels import study_compatibility
+from cohortlens.plans.intersect import KEYS, IntersectPrep
+from cohortlens.sources.tables import Tables
 
 
 def test_pivot_fills_gaps_with_zeros(spark):
@@ -36,3 +39,12 @@ def test_covariates_cover_the_prepared_samples(spark, small_dir):
     got, want = jobs.sample_covariates(spark, small_dir), jobs.long_measurements(spark, small_dir).select(*keys).distinct()
     assert sorted(map(tuple, got.select(*keys).collect())) == sorted(map(tuple, want.collect()))
     assert {r["sex"] for r in got.collect()} <= {"F", "M", None} and got.where("age_years is not null").count() > 0
+
+
+def test_counted_values_are_those_of_the_merged_assays(spark, small_dir):
+    prep = IntersectPrep(Tables(spark, small_dir))
+    values = prep.merged_assays.join(prep.aligned, KEYS)
+    want = missingness_profile(values, prep.aligned, ["study_id"], KEYS)
+    got = sorted(map(tuple, prep.missingness.collect()))
+    assert got and got == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, prep.aligned.select(*KEYS).collect())) == sorted(map(tuple, values.select(*KEYS).distinct().collect()))
