@@ -65,8 +65,9 @@ class ExpandedPrep:
         ids = broadcast_if_small(self.chosen_files.select("file_id", "study_id"))
         el = self.t.export_lines.drop("study_id").join(ids, "file_id")
         # Written once: every later stage reads these lines, and the full line
-        # table (the largest input) is then scanned a single time.
-        return materialize(exports.prepared_lines(el))
+        # table (the largest input) is then scanned a single time. The chosen
+        # files may lie close together there, so their lines are dealt out anew.
+        return materialize(exports.prepared_lines(el.repartition("file_id", "line_no")))
 
     @cached_property
     def formats(self) -> DataFrame:
@@ -99,26 +100,28 @@ class ExpandedPrep:
         return detect_numeric_features(self.cells, PROFILE).cache()
 
     # -- long table ----------------------------------------------------------
+    @cached_property
+    def number_columns(self) -> DataFrame:
+        """The numeric columns of each file with their harmonised names: file_id, feature, canonical; stored."""
+        numeric = self.numeric.filter("numeric").select("file_id", "feature")
+        return materialize(harmonize(numeric, "feature", self.t.feature_aliases, "canonical"))
+
     @cached_property
     def long_measurements(self) -> DataFrame:
         """One value per (study, sample, harmonised feature), with the label.
 
         Cells of numeric columns are parsed and averaged per key over their
         non-NULL values (repeated lines and names harmonising alike merge);
-        the label comes from the sample's first line.
+        the label comes from the sample's first line. A study has one file, so
+        that line has a cell for each of the sample's features.
         """
-        values = self._values(self.cells)
-        labels = self.labelled_lines.groupBy("study_id", "sample_id").agg(
-            F.min_by("label", "row_no").alias("label"))
-        return materialize(values.join(labels, KEYS).select(*KEYS, "feature", "value", "label"))
+        return materialize(self._values(self.cells, F.min_by("label", "row_no").alias("label")))
 
-    def _values(self, cells: DataFrame) -> DataFrame:
-        """Mean value per study, sample and harmonised feature of the numeric columns."""
-        numeric = self.numeric.filter("numeric").select("file_id", "feature")
-        cells = cells.join(broadcast_if_small(numeric), ["file_id", "feature"], "left_semi")
-        cells = harmonize(cells, "feature", self.t.feature_aliases, "canonical")
+    def _values(self, cells: DataFrame, *more) -> DataFrame:
+        """Mean value per study, sample and harmonised feature of the numeric columns, and ``more`` aggregates."""
+        cells = cells.join(broadcast_if_small(self.number_columns), ["file_id", "feature"])
         return cells.groupBy(*KEYS, F.col("canonical").alias("feature")).agg(
-            F.avg(parse_decimal(F.col("raw"))).alias("value"))
+            F.avg(parse_decimal(F.col("raw"))).alias("value"), *more)
 
     @cached_property
     def samples(self) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from cohortlens import jobs
 from tests.test_readers import NULL_TOKENS, key, normalize, parse
+from cohortlens.operators.features import EARLY_LINES, detect_numeric_features
 
 
 def norm_rows(rows):
@@ -65,3 +66,18 @@ def test_detect_numeric_expanded(spark, small_dir):
     got = {(r["file_id"], r["feature"]): r["numeric"]
            for r in jobs.detect_numeric_features(spark, small_dir).collect() if r["profile"] == "expanded"}
     assert got == want
+
+
+def test_numeric_columns_beyond_the_first_lines(spark):
+    """Made-up columns whose first five cells lie in the first lines, after them, or on both sides."""
+    late = EARLY_LINES + 1
+    columns = {"early": [(n, "1") for n in range(1, 6)] + [(late, "x")],
+               "late": [(n, "NA") for n in range(1, 9)] + [(late + n, "2.5") for n in range(5)] + [(late + 9, "x")],
+               "both": [(1, "1"), (2, "2"), (late, "x")],
+               "few": [(3, "7"), (late, "")],
+               "bad": [(1, "x")] + [(n, "1") for n in range(2, 9)],
+               "none": [(1, "NA"), (late, None)]}
+    rows = [(1, name, n, raw) for name, cells in columns.items() for n, raw in cells]
+    cells = spark.createDataFrame(rows, "file_id long, feature string, row_no long, raw string")
+    got = {r["feature"]: r["numeric"] for r in detect_numeric_features(cells, "expanded").collect()}
+    assert got == {"early": True, "late": True, "both": False, "few": True, "bad": False, "none": False}
