@@ -40,8 +40,9 @@ KEYS = ["study_id", "sample_id"]
 WEIGHT = "weight"
 # Fits run at the same time, each its own chain of Spark jobs. On small
 # matrices a fit is a chain of tiny jobs bound by scheduling latency, not by
-# cores, so several fits per core keep the cluster busy. None means
-# FITS_PER_CORE times the session's default parallelism.
+# cores, so several fits per core keep the cluster busy. On large matrices
+# every fit keeps the cluster busy alone, and each holds a copy of its rows.
+# None means as many fits as ``fits_at_once`` gives.
 DEFAULT_PARALLELISM = None
 FITS_PER_CORE = 4
 # Target bytes of matrix per partition for fitting (rows x width x 8).
@@ -180,14 +181,14 @@ def score(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None)
 
 # -- protocols -------------------------------------------------------------------
 
-def fit_input(matrix: DataFrame) -> DataFrame:
-    """The matrix cached for repeated fits, in partitions sized by its bytes.
+def fit_input(matrix: DataFrame, *more: str) -> DataFrame:
+    """The matrix, with the columns ``more``, cached for repeated fits in partitions sized by its bytes.
 
     Tree learners run a few jobs per tree level, each with one task per
     partition; sizing partitions by rows x width keeps tasks large at scale
     and avoids many near-empty tasks on small matrices.
     """
-    rows = matrix.select("study_id", "sample_id", "label", "values")
+    rows = matrix.select("study_id", "sample_id", "label", "values", *more)
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("values")).alias("w")).first()
     n, width = int(stats["n"] or 0), int(stats["w"] or 0)
     parts = max(1, -(-(n * max(width, 1) * 8) // FIT_PARTITION_BYTES))
@@ -196,6 +197,16 @@ def fit_input(matrix: DataFrame) -> DataFrame:
     return sized.persist()
 
 
+def fits_at_once(data: DataFrame) -> int:
+    """How many fits on ``data`` run at the same time: all their partitions are at most FITS_PER_CORE per core.
+
+    A learner stores its own form of the rows while it fits. So the memory that
+    the fits take together doesn't grow with the matrix times their number.
+    """
+    slots = FITS_PER_CORE * data.sparkSession.sparkContext.defaultParallelism
+    return max(1, slots // max(1, data.rdd.getNumPartitions()))
+
+
 def run_parallel(tasks, parallelism: int | None = DEFAULT_PARALLELISM, spark: SparkSession | None = None) -> list:
     """Run independent fitting tasks concurrently; results in task order."""
     if parallelism is None:
@@ -235,7 +246,7 @@ def loso_predictions(matrix: DataFrame, folds: DataFrame, families, fit_one=None
                                      "study_id", "sample_id", "label", "score", "prediction")
             return run
 
-        parts = run_parallel([task(f, h) for f, _, h in plan], parallelism, matrix.sparkSession)
+        parts = run_parallel([task(f, h) for f, _, h in plan], parallelism or fits_at_once(cached), matrix.sparkSession)
         if not parts:
             raise ValueError("no fold can be fitted: every fold lacks a side or a class")
         out = parts[0]
@@ -259,12 +270,12 @@ def holdout_predictions(matrix: DataFrame, split: DataFrame, families,
     Returns predictions (model, study_id, sample_id, label, score,
     prediction) and the fitted models by family name.
     """
-    joined = fit_input(matrix).join(split.select(*KEYS, "side"), KEYS).persist()
+    joined = fit_input(matrix.join(split.select(*KEYS, "side"), KEYS), "side")
     try:
         train = joined.filter(F.col("side") == "train").drop("side")
         test = joined.filter(F.col("side") == "test").drop("side")
-        models = run_parallel([(lambda fam=fam: fit(fam, train)) for fam in families], parallelism,
-                              matrix.sparkSession)
+        models = run_parallel([(lambda fam=fam: fit(fam, train)) for fam in families],
+                              parallelism or fits_at_once(joined), matrix.sparkSession)
         parts = [score(m, test, ["study_id", "sample_id", "label"]).withColumn("model", F.lit(fam.name))
                  for fam, m in zip(families, models)]
         out = parts[0]

@@ -169,3 +169,8 @@ def test_search_settings_are_distinct_grid_points():
     for s in settings:
         assert s["numTrees"] in models.SEARCH_TREES and s["maxDepth"] in models.SEARCH_DEPTHS
         assert s["minInstancesPerNode"] in models.SEARCH_LEAVES
+
+
+def test_fewer_fits_at_once_on_larger_matrices(spark):
+    slots = models.FITS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert [models.fits_at_once(spark.range(9).repartition(n)) for n in (1, slots, 2 * slots)] == [slots, 1, 1]
