@@ -69,6 +69,14 @@ def test_largest_remainder_quotas():
     assert splits.test_quotas({0: 1, 1: 4}) == {0: 0, 1: 1}
 
 
+def test_empty_matrix_gives_empty_folds_and_scaled_rows(spark):
+    m = planted_matrix(spark).filter("false")
+    folds = splits.loso_folds(m)
+    assert folds.columns == ["fold_no", "held_out", "study_id", "sample_id", "side", "skipped"] and folds.isEmpty()
+    scaled = modeling.scale_train_test(m, splits.stratified_split(m))
+    assert dict(scaled.dtypes)["values"] == "array<double>" and scaled.isEmpty()
+
+
 def test_scaler_uses_population_sd_and_zero_for_constants(spark):
     rows = [(f"s{i}", [float(v), 3.0]) for i, v in enumerate([1, 2, 3, 10])]
     df = spark.createDataFrame(rows, "sample_id string, values array<double>")
