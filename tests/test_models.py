@@ -77,6 +77,11 @@ def test_empty_matrix_gives_empty_folds_and_scaled_rows(spark):
     assert dict(scaled.dtypes)["values"] == "array<double>" and scaled.isEmpty()
 
 
+def test_fit_without_samples_says_so(spark):
+    with pytest.raises(ValueError, match="no sample to fit a model on"):
+        models.fit(models.LOGISTIC, planted_matrix(spark).filter("false"))
+
+
 def test_scaler_uses_population_sd_and_zero_for_constants(spark):
     rows = [(f"s{i}", [float(v), 3.0]) for i, v in enumerate([1, 2, 3, 10])]
     df = spark.createDataFrame(rows, "sample_id string, values array<double>")
