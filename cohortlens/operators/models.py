@@ -47,6 +47,8 @@ DEFAULT_PARALLELISM = None
 FITS_PER_CORE = 4
 # Target bytes of matrix per partition for fitting (rows x width x 8).
 FIT_PARTITION_BYTES = 32 * 1024 * 1024
+# Rows from which a partition of its own pays off while cores are idle.
+FIT_PARTITION_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -188,12 +190,14 @@ def fit_input(matrix: DataFrame, *more: str) -> DataFrame:
 
     Tree learners run a few jobs per tree level, each with one task per
     partition; sizing partitions by rows x width keeps tasks large at scale
-    and avoids many near-empty tasks on small matrices.
+    and avoids many near-empty tasks on small matrices. A narrow matrix of many
+    rows is still spread over the cores, as the work of a fit grows with the rows.
     """
     rows = matrix.select("study_id", "sample_id", "label", "values", *more)
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("values")).alias("w")).first()
     n, width = int(stats["n"] or 0), int(stats["w"] or 0)
-    parts = max(1, -(-(n * max(width, 1) * 8) // FIT_PARTITION_BYTES))
+    parts = max(1, -(-(n * max(width, 1) * 8) // FIT_PARTITION_BYTES),
+                min(matrix.sparkSession.sparkContext.defaultParallelism, n // FIT_PARTITION_ROWS))
     current = rows.rdd.getNumPartitions()
     sized = rows.coalesce(parts) if parts < current else rows.repartition(parts)
     return sized.persist()

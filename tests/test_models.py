@@ -82,6 +82,14 @@ def test_fit_without_samples_says_so(spark):
         models.fit(models.LOGISTIC, planted_matrix(spark).filter("false"))
 
 
+def test_narrow_matrix_of_many_rows_is_fitted_on_several_cores(spark):
+    m = spark.range(3 * models.FIT_PARTITION_ROWS).selectExpr(
+        "'S' study_id", "string(id) sample_id", "int(id % 2) label", "array(double(id)) values").coalesce(1)
+    rows = models.fit_input(m)
+    assert rows.rdd.getNumPartitions() == min(3, spark.sparkContext.defaultParallelism)
+    rows.unpersist()
+
+
 def test_scaler_uses_population_sd_and_zero_for_constants(spark):
     rows = [(f"s{i}", [float(v), 3.0]) for i, v in enumerate([1, 2, 3, 10])]
     df = spark.createDataFrame(rows, "sample_id string, values array<double>")
