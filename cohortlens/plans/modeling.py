@@ -191,6 +191,8 @@ def loso_model_comparison(matrix: DataFrame, feature_names: list[str], preds: Da
     best_name = best.first()["model"]
     refit_best(matrix, feature_names, best_name, os.path.join(out_dir, "best"))
     return fold_metrics
+    if best.isEmpty():
+        raise ValueError("no fold can be fitted: every fold lacks a side or a class")
 
 
 def loso_forest_report(matrix: DataFrame, feature_names: list[str], out_dir: str,

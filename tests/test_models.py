@@ -14,6 +14,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens import jobs
 from cohortlens.operators import metrics, models, splits
 from cohortlens.operators.transformers import ArrayStandardScaler, RandomFourierFeatures
 from cohortlens.plans import modeling
@@ -77,6 +78,20 @@ def test_empty_matrix_gives_empty_folds_and_scaled_rows(spark):
     assert dict(scaled.dtypes)["values"] == "array<double>" and scaled.isEmpty()
 
 
+@pytest.fixture
+def nothing_prepared(spark, tmp_path):
+    """A stored matrix without samples."""
+    planted_matrix(spark).filter("false").write.parquet(f"{tmp_path}/matrix")
+    spark.createDataFrame([], "feature string, idx int").write.parquet(f"{tmp_path}/feature_index")
+    return str(tmp_path)
+
+
+def test_no_fitted_fold_gives_no_predictions(spark, nothing_prepared):
+    scored = jobs.logistic_regression(spark, nothing_prepared)
+    assert scored.columns == ["held_out", "sample_id", "label", "score", "prediction"] and scored.isEmpty()
+    assert modeling.loso_family(planted_matrix(spark, studies=("S1",)), models.LOGISTIC).isEmpty()
+
+
 def test_fit_without_samples_says_so(spark):
     with pytest.raises(ValueError, match="no sample to fit a model on"):
         models.fit(models.LOGISTIC, planted_matrix(spark).filter("false"))
