@@ -53,7 +53,9 @@ def loso_boosted(matrix: DataFrame) -> DataFrame:
 
 
 def holdout_family(matrix: DataFrame, family: Family, seed: int = models.SEED) -> DataFrame:
-    """Test-side predictions of one family on the seeded stratified split."""
+    """Test-side predictions of one family on the seeded stratified split; none for a matrix without samples."""
+    if matrix.isEmpty():
+        return models.no_predictions(matrix.sparkSession, "sample_id string, study_id string, label int")
     preds, _ = models.holdout_predictions(matrix, stratified_split(matrix, seed), [family])
     return preds.select("sample_id", "study_id", "label", "score", "prediction")
 

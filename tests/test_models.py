@@ -92,6 +92,11 @@ def test_no_fitted_fold_gives_no_predictions(spark, nothing_prepared):
     assert modeling.loso_family(planted_matrix(spark, studies=("S1",)), models.LOGISTIC).isEmpty()
 
 
+def test_no_samples_have_no_test_side(spark, nothing_prepared):
+    scored = jobs.svm_classifier(spark, nothing_prepared)
+    assert scored.columns == ["sample_id", "study_id", "label", "score", "prediction"] and scored.isEmpty()
+
+
 def test_fit_without_samples_says_so(spark):
     with pytest.raises(ValueError, match="no sample to fit a model on"):
         models.fit(models.LOGISTIC, planted_matrix(spark).filter("false"))
