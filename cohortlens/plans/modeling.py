@@ -133,6 +133,7 @@ def feature_set_ablation(out_dir: str, spark: SparkSession, family: Family = mod
 
     ``out_dir`` holds the output of a preparation; the sets are stored beside it.
     Columns: feature_set, study_id (held out), accuracy, roc_auc, n_features, n_samples.
+    A matrix without samples has no feature set, and gives no rows.
     """
     matrix = read_matrix(spark, out_dir)
     sets = spark.read.parquet(write_report(feature_sets(spark.read.parquet(os.path.join(out_dir, "feature_index"))), out_dir, "feature_sets"))
@@ -146,7 +147,8 @@ def feature_set_ablation(out_dir: str, spark: SparkSession, family: Family = mod
         parts.append(metrics.evaluate(_fold_scores(preds), ["fold"]).select(
             F.lit(name).alias("feature_set"), F.col("fold").alias("study_id"), "accuracy", "roc_auc",
             F.lit(len(places)).cast("long").alias("n_features"), F.col("n").alias("n_samples")))
-    return reduce(DataFrame.unionByName, parts)
+    none = spark.createDataFrame([], "feature_set string, study_id string, accuracy double, roc_auc double, n_features long, n_samples long")
+    return reduce(DataFrame.unionByName, parts or [none])
 
 
 def model_roundtrip(matrix: DataFrame, feature_names: list[str], family: Family, out_dir: str) -> DataFrame:
@@ -189,12 +191,12 @@ def loso_model_comparison(matrix: DataFrame, feature_names: list[str], preds: Da
     summary = metrics.fold_summary_population(fold_metrics)
     write_report(summary, out_dir, "summary", "json")
     best = metrics.best_model_cv(summary)
+    if best.isEmpty():
+        raise ValueError("no fold can be fitted: every fold lacks a side or a class")
     write_report(best, out_dir, "best_model", "json")
     best_name = best.first()["model"]
     refit_best(matrix, feature_names, best_name, os.path.join(out_dir, "best"))
     return fold_metrics
-    if best.isEmpty():
-        raise ValueError("no fold can be fitted: every fold lacks a side or a class")
 
 
 def loso_forest_report(matrix: DataFrame, feature_names: list[str], out_dir: str,

@@ -97,6 +97,10 @@ def test_no_samples_have_no_test_side(spark, nothing_prepared):
     assert scored.columns == ["sample_id", "study_id", "label", "score", "prediction"] and scored.isEmpty()
 
 
+def test_no_samples_have_no_feature_set(spark, nothing_prepared):
+    assert jobs.feature_set_ablation(spark, nothing_prepared).isEmpty()
+
+
 def test_fit_without_samples_says_so(spark):
     with pytest.raises(ValueError, match="no sample to fit a model on"):
         models.fit(models.LOGISTIC, planted_matrix(spark).filter("false"))
