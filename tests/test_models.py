@@ -101,6 +101,11 @@ def test_no_samples_have_no_feature_set(spark, nothing_prepared):
     assert jobs.feature_set_ablation(spark, nothing_prepared).isEmpty()
 
 
+def test_no_samples_have_no_score(spark, nothing_prepared):
+    scored = jobs.score_samples(spark, nothing_prepared)
+    assert scored.columns == ["study_id", "sample_id", "label", "score", "prediction"] and scored.isEmpty()
+
+
 def test_fit_without_samples_says_so(spark):
     with pytest.raises(ValueError, match="no sample to fit a model on"):
         models.fit(models.LOGISTIC, planted_matrix(spark).filter("false"))
