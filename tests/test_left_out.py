@@ -88,3 +88,11 @@ def test_prepared_matrix_lists_what_it_lacks(spark, made_up, tmp_path):
     jobs.prepare_expanded(spark, made_up, str(tmp_path / "out"))
     rejects = spark.read.parquet(str(tmp_path / "out" / "rejects"))
     assert {r["study_id"] for r in rejects.collect()} == set(EXPECTED) | set(ASSAYS)
+
+
+def test_no_prepared_study_has_samples_to_score(spark, made_up, tmp_path):
+    for name in ("cohorts", "raw_files", "export_lines", "feature_aliases"):
+        rows = spark.read.parquet(f"{made_up}/{name}.parquet")
+        (rows.filter("study_id = 'wordy'") if name == "cohorts" else rows).write.parquet(f"{tmp_path}/one/{name}.parquet")
+    scored = jobs.score_undiagnosed_samples(spark, f"{tmp_path}/one")
+    assert scored.columns == ["study_id", "sample_id", "diagnosis", "score", "prediction"] and scored.isEmpty()
