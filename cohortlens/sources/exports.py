merge_assays: group only the cells that can share a key

Symptom: The job spilled 58 MB on 0.10 GB of input and 292 MB on ten times as much; a task held up to 475 and 638 MB.
Evidence: 15.28 million cells gave 15.27 million rows, so grouping merged almost nothing, but each task kept a hash entry per cell and shuffled it.
Fix: The headers and feature names tell which cells can share a study, sample and feature. Only those are grouped; any other cell is written as its own mean. Where all cells can meet, they are grouped as before.
Effect: at 1 GB of input CPU 1940 -> 962 s, shuffle 3.91 -> 0.14 GB, spill 3.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 139 -> 47 s, peak JVM execution memory of a task 1328 -> 243 MB; at 6 GB of input CPU 7678 -> 4810 s, shuffle 29.63 -> 19.17 GB, spill 24.01 -> 0.00 GB, read 5.59 -> 5.59 GB, longest task 51 -> 25 s, peak JVM execution memory of a task 1246 -> 487 MB; with hot keys, at 1 GB of input CPU 1511 -> 1254 s, shuffle 3.91 -> 0.14 GB, spill 3.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 115 -> 69 s, peak JVM execution memory of a task 1328 -> 243 MB.

@@ -249,11 +249,15 @@ def feature_major_formats(formats: DataFrame) -> DataFrame:
         "first_sample_pos", F.greatest("m_pos", "r_pos"))
 
 
-def sample_cells(rows: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per feature-major line and sample column: ``keep``, sample_id and the raw cell."""
+def sample_cells(rows: DataFrame, keep: list[str], with_pos: bool = False) -> DataFrame:
+    """One row per feature-major line and sample column: ``keep``, sample_id and the raw cell.
+
+    With ``with_pos`` the 0-based position among the sample columns is kept as ``pos``.
+    """
     exploded = rows.select(*keep, "fields", "first_sample_pos", F.posexplode("header").alias("pos", "sample_id"))
+    extra = [(F.col("pos") - F.col("first_sample_pos")).alias("pos")] if with_pos else []
     return exploded.filter(F.col("pos") + 1 > F.col("first_sample_pos")).select(
-        *keep, "sample_id", F.get(F.col("fields"), F.col("pos")).alias("raw"))
+        *keep, *extra, "sample_id", F.get(F.col("fields"), F.col("pos")).alias("raw"))
 
 
 def feature_major_cells(lines: DataFrame, formats: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from cohortlens import jobs
 from cohortlens.operators.cleaning import missingness_profile
 from cohortlens.operators.combine import feature_index, pivot_matrix
 from cohortlens.operators.labels import study_compatibility
+from cohortlens.plans import intersect
 from cohortlens.plans.intersect import KEYS, IntersectPrep
 from cohortlens.sources.tables import Tables
 
@@ -48,3 +49,37 @@ def test_counted_values_are_those_of_the_merged_assays(spark, small_dir):
     got = sorted(map(tuple, prep.missingness.collect()))
     assert got and got == sorted(map(tuple, want.collect()))
     assert sorted(map(tuple, prep.aligned.select(*KEYS).collect())) == sorted(map(tuple, values.select(*KEYS).distinct().collect()))
+
+
+# Made-up assay files of one study: file 0 has sample a twice, files 1 and 2 share sample s, and file 3 of another study has Urea twice.
+ASSAYS = [
+    ("A", "a\ta\tb", ["Glucose\t1\t3\t-0", "Urea\t5\tND"]),
+    ("A", "s\tc", ["Glucose\t2\t7", "Lactate\t4\t "]),
+    ("A", "s\td", ["Glucose\t6\t1e999", "\t1\t1"]),
+    ("B", "s\te\t", ["Urea\t1\t2\t3", "Urea\t2\tND\t", "Lactate\t8\t9\t"]),
+]
+
+
+def test_only_cells_that_can_meet_are_grouped(spark, tmp_path, monkeypatch):
+    tables = {
+        "cohorts": ([(s, "metabolomics", "human", None, s, s, None) for s in "AB"],
+                    "study_id string, data_type string, species string, matrix string, raw_dir string, processed_prefix string, notes string"),
+        "raw_files": ([(n, f"{study}/{study}_file_{n}.txt", 1) for n, (study, *_) in enumerate(ASSAYS)], "file_id long, path string, size_bytes long"),
+        "export_lines": ([(n, at, study, line) for n, (study, samples, rows) in enumerate(ASSAYS)
+                          for at, line in enumerate([f"Metabolite_name\tRefMet_name\t{samples}", *(r.replace("\t", "\t\t", 1) for r in rows)])],
+                         "file_id long, line_no long, study_id string, line string"),
+        "feature_aliases": ([("urea", "Urea", None)], "alias string, canonical string, pathway string"),
+    }
+    for name, (rows, schema) in tables.items():
+        frame = spark.createDataFrame(rows, schema)
+        (frame.selectExpr("*", "timestamp'2025-01-01' as modified_at") if name == "raw_files" else frame).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    grouped, average = [], intersect.average_cells
+    monkeypatch.setattr(intersect, "average_cells", lambda cells, keys: grouped.append(cells) or average(cells, keys))
+    got = {(r.study_id, r.sample_id, r.feature): r["value"] for r in jobs.merge_assays(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("A", "a", "Glucose"): 2, ("A", "b", "Glucose"): 0, ("A", "a", "Urea"): 5, ("A", "b", "Urea"): None,
+        ("A", "s", "Glucose"): 4, ("A", "c", "Glucose"): 7, ("A", "d", "Glucose"): None, ("A", "s", "Lactate"): 4, ("A", "c", "Lactate"): None,
+        ("B", "s", "Urea"): 1.5, ("B", "e", "Urea"): 2, ("B", "", "Urea"): 3, ("B", "s", "Lactate"): 8, ("B", "e", "Lactate"): 9, ("B", "", "Lactate"): None}
+    assert str(got["A", "b", "Glucose"]) == "0.0"
+    assert sum(cells.count() for cells in grouped) == 12  # of 21: a and s of Glucose, a of Urea, and all Urea of study B
